@@ -22,8 +22,10 @@ def _col(c: str | Column) -> Column:
 
 
 def weekday_of_number(dow: str | Column) -> Column:
-    """'Sun' ... 'Sat' from a ``dayofweek`` number (1 = Sunday)."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_ABBREVIATIONS]), _col(dow))
+    """'Sun' ... 'Sat' from a ``dayofweek`` number (1 = Sunday); null stays null."""
+    d = _col(dow)
+    return F.when(d.isNotNull(),
+                  F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_ABBREVIATIONS]), d))
 
 
 def weekday_abbrev(ts: str | Column) -> Column:

@@ -300,7 +300,7 @@ SELECT count(*) AS n, server_id FROM perf WHERE cpu > 50 GROUP BY server_id ORDE
 """
 
 TOP_K_SENSORS_SQL = """
-SELECT CAST(count_if(cpu > 50) AS BIGINT) AS n, server_id FROM perf GROUP BY server_id
+SELECT CAST(count_if(coalesce(cpu > 50, false)) AS BIGINT) AS n, server_id FROM perf GROUP BY server_id
 ORDER BY n DESC, server_id DESC LIMIT 2
 """
 

@@ -325,7 +325,7 @@ ORDER BY criticality_value DESC, station_id, weekday, hour
 """
 
 STATION_CRITICAL_PCT_SQL = """
-SELECT station_id, 100.0 * count_if(free_slots < 3) / count(*) AS pct
+SELECT station_id, 100.0 * count_if(coalesce(free_slots < 3, false)) / count(*) AS pct
 FROM register GROUP BY station_id
 """
 
@@ -336,7 +336,7 @@ SELECT * FROM ({STATION_CRITICAL_PCT_SQL}) p WHERE pct > 80 ORDER BY pct DESC
 TIMESLOT_CRITICAL_PCT_SQL = """
 SELECT station_id,
        CAST(4 * (hour(ts) // 4) AS VARCHAR) || '-' || CAST(4 * (hour(ts) // 4) + 3 AS VARCHAR) AS slot,
-       100.0 * count_if(free_slots < 3) / count(*) AS pct
+       100.0 * count_if(coalesce(free_slots < 3, false)) / count(*) AS pct
 FROM register GROUP BY station_id, hour(ts) // 4
 """
 

@@ -112,3 +112,10 @@ def test_placemark_numbers_read_back(spark, sf_dir):
     assert marks
     for m in marks:
         assert "\n" not in m.placemark and "E" not in m.placemark.split("<coordinates>")[1]
+
+
+def test_cogroup_questions_answers(spark, sf_dir, odd_dir):
+    from tessera.plans import conversations as cv
+    for root in (sf_dir, odd_dir):
+        assert_matches_sql(cv.cogroup_questions_answers_job(spark, root), root,
+                           cv.COGROUP_QUESTIONS_ANSWERS_SQL)

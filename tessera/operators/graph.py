@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 
 class ConvergenceError(RuntimeError):
@@ -21,8 +21,7 @@ class ConvergenceError(RuntimeError):
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False,
@@ -35,7 +34,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False,
     vertices already reached (anti-join), and becomes the next level.
     """
     a, b = ("dst", "src") if reverse else ("src", "dst")
-    adjacency = edges.select(F.col(a).alias("_from"), F.col(b).alias("id")).distinct()
+    adjacency = _cut(edges.select(F.col(a).alias("_from"), F.col(b).alias("id")).distinct())
     frontier = _cut(sources.select("id").distinct())
     levels = [frontier.withColumn("hops", F.lit(0))]
     for hop in range(1, max_rounds + 1):

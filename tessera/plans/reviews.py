@@ -18,6 +18,7 @@ from tessera.operators.aggregates import group_all, period_counts
 from tessera.operators.pairs import cooccurrence_counts
 from tessera.operators.ranking import best_per_group, rows_at_group_max, top_k
 from tessera.plans.common import result_path, write_and_count
+from tessera.session import materialize
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import Tables
 
@@ -131,17 +132,28 @@ def review_word_frequencies(reviews: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("freq")))
 
 
+def prefix_words(word_freq: DataFrame, prefix: str = "ho") -> DataFrame:
+    """The frequency rows of words starting with ``prefix``, stored once.
+
+    The prefix predicate is on the grouping key, so it is applied before
+    the word counts are shuffled; the few rows left are written to the
+    checkpoint folder, so the statistics below do not tokenize the texts
+    again.
+    """
+    return materialize(word_freq.where(F.col("word").startswith(prefix)))
+
+
 def prefix_word_stats(word_freq: DataFrame, prefix: str = "ho") -> DataFrame:
     """Words starting with ``prefix`` with their frequency, how many such words
     there are and the highest frequency among them."""
-    hits = word_freq.where(F.col("word").startswith(prefix))
-    n_words = hits.select(F.count(F.lit(1))).scalar()
-    max_freq = hits.select(F.max("freq")).scalar()
-    return hits.select("word", "freq", n_words.alias("n_words"), max_freq.alias("max_freq"))
+    hits = prefix_words(word_freq, prefix)
+    stats = hits.select(F.struct(F.count(F.lit(1)).alias("n"), F.max("freq").alias("m"))).scalar()
+    return hits.select("word", "freq", stats.getField("n").alias("n_words"),
+                       stats.getField("m").alias("max_freq"))
 
 
 def words_near_max_frequency(word_freq: DataFrame, prefix: str = "ho", frac: float = 0.8) -> DataFrame:
-    hits = word_freq.where(F.col("word").startswith(prefix))
+    hits = prefix_words(word_freq, prefix)
     max_freq = hits.select(F.max("freq")).scalar()
     return hits.where(F.col("freq") > F.lit(frac) * max_freq).select("word", "freq")
 

@@ -236,7 +236,9 @@ def full_neighbourhood_readings(register: DataFrame, stations: DataFrame) -> Dat
     qualifying = (probes.join(neighbour_status, ["nid", "ts"])
                   .groupBy("station_id", "ts").agg(F.bool_and("n_full").alias("ok"))
                   .where("ok").select("station_id", "ts"))
-    return register.join(qualifying, ["station_id", "ts"], "left_semi")
+    # every reading of a qualifying instant is full, so only full rows are
+    # shuffled for the final semi-join
+    return register.where(F.col("free_slots") == 0).join(qualifying, ["station_id", "ts"], "left_semi")
 
 
 def full_neighbourhood_report(spark: SparkSession, root: str) -> int:

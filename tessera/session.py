@@ -78,3 +78,14 @@ def input_tag(path: str) -> str:
     streaming progress of different inputs apart."""
     norm = os.path.normpath(str(path))
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for intermediates read several times (so their inputs are scanned
+    once) and for iterative jobs (so lineage stays short). The data lands
+    on reliable storage, so a lost executor does not force a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -67,3 +67,22 @@ def test_latest_failure_tie_rule(spark):
                           ("r", "Jam", "2022/04/30", "23:00:00")])
     got = rb.latest_failure_per_robot(f).collect()
     assert [(r.failure_type, r.date) for r in got] == [("Engine", "2022/05/01")]
+
+
+from tessera.plans import general as gn
+
+GENERAL = [
+    (gn.join_inner_job, gn.JOIN_INNER_SQL), (gn.join_semi_job, gn.JOIN_SEMI_SQL),
+    (gn.join_anti_job, gn.JOIN_ANTI_SQL), (gn.join_left_default_job, gn.JOIN_LEFT_DEFAULT_SQL),
+    (gn.join_self_theta_job, gn.JOIN_SELF_THETA_SQL), (gn.set_distinct_job, gn.SET_DISTINCT_SQL),
+    (gn.derive_day_offsets_job, gn.DERIVE_DAY_OFFSETS_SQL),
+    (gn.ml_assemble_features_job, gn.ML_ASSEMBLE_FEATURES_SQL),
+    (gn.sink_text_job, gn.SINK_TEXT_SQL), (gn.sink_csv_job, gn.SINK_CSV_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", GENERAL, ids=[c[0].__name__ for c in GENERAL])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_general_job_matches_reference(spark, sf_dir, odd_dir, job, sql, which):
+    root = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(job(spark, root), root, sql)

@@ -77,8 +77,48 @@ def review_features(reviews: DataFrame) -> DataFrame:
     return packed.select("review_id", vector_to_array("features").alias("features"))
 
 
+def filter_period(df: DataFrame, column: str, first, last) -> DataFrame:
+    """Rows whose ``column`` lies in [first, last] (inclusive both ends).
+
+    For timestamps, ``last`` is a date and the whole day counts; the bound
+    is written as ``< last + 1 day`` so the predicate reaches the scan."""
+    c = F.col(column)
+    if isinstance(first, str):
+        return df.where(c.between(F.lit(first), F.lit(last)))
+    from datetime import date, datetime, timedelta
+    if isinstance(first, date) and not isinstance(first, datetime):
+        lo = F.lit(datetime(first.year, first.month, first.day).isoformat(sep=" ")).cast("timestamp_ntz")
+        nxt = last + timedelta(days=1)
+        hi = F.lit(datetime(nxt.year, nxt.month, nxt.day).isoformat(sep=" ")).cast("timestamp_ntz")
+        return df.where((c >= lo) & (c < hi))
+    return df.where(c.between(F.lit(first), F.lit(last)))
+
+
+def valid_rows(df: DataFrame, required: list[str], any_positive: list[str] | None = None) -> DataFrame:
+    """Rows with every ``required`` column non-null and, when given, at least
+    one ``any_positive`` column above 0 (a null counts as not above 0)."""
+    out = df.dropna(subset=required) if required else df
+    if any_positive:
+        cond = F.lit(False)
+        for name in any_positive:
+            cond = cond | F.coalesce(F.col(name) > 0, F.lit(False))
+        out = out.where(cond)
+    return out
+
+
 # ------------------------------------------------------------------ jobs
 
+
+def filter_period_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks from 1 to 31 March 2017 inclusive."""
+    from datetime import date
+    return filter_period(Tables(spark, root).ticks, "ts", date(2017, 3, 1), date(2017, 3, 31))
+
+
+def filter_valid_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register readings showing at least one used or free slot."""
+    return valid_rows(Tables(spark, root).register, ["station_id", "ts"], ["used_slots", "free_slots"])
+
 def join_inner_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return failures_with_sites(t.failures, t.robots, t.plants)
@@ -172,3 +212,10 @@ SINK_TEXT_SQL = """
 SELECT concat_ws(chr(9), robot_id, failure_type, date, time) AS line FROM failures
 """
 SINK_CSV_SQL = JOIN_LEFT_DEFAULT_SQL
+FILTER_PERIOD_SQL = """
+SELECT * FROM ticks WHERE ts >= TIMESTAMP '2017-03-01' AND ts < TIMESTAMP '2017-04-01'
+"""
+FILTER_VALID_ROWS_SQL = """
+SELECT * FROM register WHERE station_id IS NOT NULL AND ts IS NOT NULL
+AND (coalesce(used_slots > 0, false) OR coalesce(free_slots > 0, false))
+"""

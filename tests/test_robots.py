@@ -78,6 +78,7 @@ GENERAL = [
     (gn.derive_day_offsets_job, gn.DERIVE_DAY_OFFSETS_SQL),
     (gn.ml_assemble_features_job, gn.ML_ASSEMBLE_FEATURES_SQL),
     (gn.sink_text_job, gn.SINK_TEXT_SQL), (gn.sink_csv_job, gn.SINK_CSV_SQL),
+    (gn.filter_period_job, gn.FILTER_PERIOD_SQL), (gn.filter_valid_rows_job, gn.FILTER_VALID_ROWS_SQL),
 ]
 
 

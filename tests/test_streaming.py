@@ -35,6 +35,11 @@ def test_stream_job_matches_reference(spark, sf_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_job_on_odd_tables(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
 def _split_into_files(spark, df, folder, parts):
     """Write ``df`` as ``parts`` Parquet files in its arrival (row) order, so
     each file continues in time and late rows stay as late as in the table."""

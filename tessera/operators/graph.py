@@ -86,21 +86,39 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     raise ConvergenceError(f"components did not converge within {max_rounds} rounds")
 
 
+def edge_weights(edges: DataFrame) -> DataFrame:
+    """Parallel edges collapsed into (src, dst, w) with w their number."""
+    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("w"))
+
+
 def walk_counts(edges: DataFrame, origin: int, hops: int) -> list[DataFrame]:
-    """Numbers of walks of 1..``hops`` edges from ``origin``, kept apart by
-    first stop: one DataFrame (first, cur, n) per length.
+    """Numbers of walks of 1..``hops`` edges from ``origin`` by end vertex:
+    one DataFrame (cur, n) per length.
 
-    Parallel edges are collapsed into weights first, so each step is a join
-    of (first, cur) counts with the weighted edge list and a sum, not an
-    enumeration of paths.
+    Each step joins the per-vertex counts with the weighted edge list and
+    sums per target, so a step is the size of the vertex set whatever the
+    number of walks.
     """
-    weights = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("w")))
+    weights = edge_weights(edges)
     level = (weights.where(F.col("src") == F.lit(origin))
-             .select(F.col("dst").alias("first"), F.col("dst").alias("cur"), F.col("w").alias("n")))
+             .select(F.col("dst").alias("cur"), F.col("w").alias("n")))
     out = [level]
     for _ in range(1, hops):
         level = (level.join(weights.withColumnRenamed("src", "cur"), "cur")
-                 .groupBy("first", F.col("dst").alias("cur"))
+                 .groupBy(F.col("dst").alias("cur"))
                  .agg(F.sum(F.col("n") * F.col("w")).cast("decimal(38,0)").alias("n")))
         out.append(level)
     return out
+
+
+def walks_back_to_first_stop(edges: DataFrame, origin: int) -> DataFrame:
+    """One row: the number of walks origin -> a -> b -> a, that is, sum over
+    a of w(origin, a) times the number of two-edge cycles through a."""
+    weights = edge_weights(edges)
+    back = weights.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("w").alias("w_back"))
+    cycles = (weights.join(back, ["src", "dst"])
+              .groupBy(F.col("src").alias("a"))
+              .agg(F.sum(F.col("w") * F.col("w_back")).cast("decimal(38,0)").alias("c")))
+    first = weights.where(F.col("src") == F.lit(origin)).select(F.col("dst").alias("a"), "w")
+    return first.join(cycles, "a").agg(
+        F.coalesce(F.sum(F.col("w") * F.col("c")), F.lit(0)).cast("decimal(38,0)").alias("n"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +15,26 @@ log = logging.getLogger("tessera")
 
 
 def result_path(spark: SparkSession, name: str, root: str) -> str:
-    """Where a job publishes result ``name`` computed from input ``root``.
-    Different inputs get different folders; the same input is replaced."""
-    return f"{output_dir(spark)}/{name}/{input_tag(root)}"
+    """A new folder for one run's result ``name`` computed from input ``root``:
+    ``<output>/<name>/<input tag>/run=<time>-<id>``. Each run writes its own
+    version, so a rerun never deletes or doubles earlier output; run folders
+    sort by time, and the newest is the current result."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_dir(spark)}/{name}/{input_tag(root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def save_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it), optionally register
-    it as external catalog table ``name``, and return the stored table."""
+    """Write ``df`` as Parquet at the new folder ``path``, optionally point
+    external catalog table ``name`` at it, and return the stored table.
+    Re-pointing the table changes only catalog metadata; no file is removed."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     if name:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        if spark.catalog.tableExists(name):
+            kind = spark.catalog.getTable(name).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"table {name} is {kind}; only external tables are re-pointed")
+            spark.sql(f"DROP TABLE `{name}`")
         spark.catalog.createTable(name, path=path, source="parquet")
         return spark.table(name)
     return spark.read.parquet(path)
@@ -43,7 +53,7 @@ def write_and_count(df: DataFrame, path: str, label: str, fmt: str = "parquet",
     the same pass as the write (no second execution)."""
     obs = Observation(label)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = observed.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", str(header).lower()).csv(path)
     else:

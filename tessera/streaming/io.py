@@ -5,10 +5,11 @@ become micro-batches. Two sinks give exactly-once results across restarts:
 
 * ``run_append``: append-only output through Spark's file sink, whose
   commit log lists exactly the files of committed batches.
-* ``run_changelog``: update-mode output of a stateful aggregation, written by
-  ``foreachBatch`` into one folder per batch id. A batch replayed after a
-  failure overwrites its own folder, so the table holds each batch once;
-  ``latest_versions`` reads the newest value of every key. Unlike append
+* ``run_changelog``: update-mode output of a stateful aggregation, appended
+  by ``foreachBatch`` into one folder per batch id. A batch replayed after a
+  failure recomputes the same rows from the same offsets and state, so any
+  copies it leaves are identical; ``latest_versions`` reads one row, the
+  newest value, of every key. Unlike append
   mode this also yields windows the watermark has not closed yet, so the
   final result of a bounded replay is complete.
 """
@@ -87,7 +88,7 @@ def run_append(df: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
     return write
 
 

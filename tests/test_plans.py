@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import reviews, robots, servers, stations, stocks
+from tessera.plans import flights, reviews, robots, servers, stations, stocks
 
 JOBS = [stations.weekday_hour_criticality_job, stations.most_critical_slot_job,
         stations.criticality_report_job, stations.full_neighbourhood_readings_job,
@@ -15,7 +15,8 @@ JOBS = [stations.weekday_hour_criticality_job, stations.most_critical_slot_job,
         robots.latest_failure_per_robot_job, robots.peak_outage_windows_job,
         robots.cities_above_mean_robots_job, robots.consecutive_day_failures_job,
         reviews.product_peak_year_job, reviews.repeat_best_sellers_job, reviews.top_product_pairs_job,
-        reviews.ever_growing_products_job, stocks.increasing_runs_job, stocks.stable_range_days_job]
+        reviews.ever_growing_products_job, stocks.increasing_runs_job, stocks.stable_range_days_job,
+        flights.graph_route_counts_job, flights.graph_top_in_degree_job]
 
 
 def _plan(df) -> str:

@@ -100,3 +100,24 @@ def test_component_sizes(spark):
     v, e = _graph(spark, [(1, 2), (3, 4), (4, 5)], 6)
     comp = connected_components(v, e).withColumnRenamed("id", "airport_id")
     assert fl.large_components(comp).count() == 1
+
+
+def test_route_counts_match_enumeration(spark):
+    import itertools
+    rng = np.random.default_rng(5)
+    n = 12
+    edges = [(int(a), int(b)) for a, b in rng.integers(0, n, size=(70, 2))]
+    airports = spark.createDataFrame([(i, f"a{i}", "c", "x", None, 0.0, 0.0) for i in range(n)], SCHEMAS["airports"])
+    routes = spark.createDataFrame([(1, a, b) for a, b in edges], SCHEMAS["routes"])
+    got = {r.hops: int(r.n_routes) for r in fl.route_counts(airports, routes, origin=0).collect()}
+    legs = [(a, b) for a, b in edges if a != b]
+    exp = {1: 0, 2: 0, 3: 0}
+    for k in (1, 2, 3):
+        for path in itertools.product(legs, repeat=k):
+            if path[0][0] != 0 or any(path[i][1] != path[i + 1][0] for i in range(k - 1)):
+                continue
+            end = path[-1][1]
+            if end == 0 or (k == 3 and end == path[0][1]):
+                continue
+            exp[k] += 1
+    assert got == exp

@@ -50,7 +50,7 @@ def _split_into_files(spark, df, folder, parts):
     out = []
     for p in range(parts):
         chunk = ordered.where((F.col("_pos") > edges[p]) & (F.col("_pos") <= edges[p + 1]))
-        chunk.drop("_pos").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{p}")
+        chunk.drop("_pos").coalesce(1).write.parquet(f"{folder}/part{p}")
         out.append(f"{folder}/part{p}")
     return out
 

@@ -100,3 +100,9 @@ def ntz_of_instant(ts: str | Column) -> Column:
     secs = F.unix_seconds(_col(ts))
     return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs))
+
+
+def ntz_of_epoch(seconds: str | Column) -> Column:
+    """Wall-clock ``TIMESTAMP_NTZ`` in UTC of Unix seconds, zone-independent."""
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _col(seconds)))

@@ -73,16 +73,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     e = _cut(edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
              .distinct())
-    n = e.count()
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(e)))
-        m = nxt.count()
-        if m == n and nxt.join(e, ["a", "b"], "left_anti").isEmpty():
+        # converged when the edge set is unchanged: no edge on one side only
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(e.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        if changed.isEmpty():
             labels = nxt.groupBy("a").agg(F.min("b").alias("component"))
             return (vertices.select("id").distinct()
                     .join(labels.withColumnRenamed("a", "id"), "id", "left")
                     .select("id", F.least(F.coalesce("component", "id"), F.col("id")).alias("component")))
-        e, n = nxt, m
+        e = nxt
     raise ConvergenceError(f"components did not converge within {max_rounds} rounds")
 
 

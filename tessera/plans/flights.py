@@ -159,7 +159,7 @@ def graph_subgraph_job(spark: SparkSession, root: str) -> DataFrame:
     return vertices
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 _LEGS = """
 SELECT src, dst FROM routes WHERE src IN (SELECT airport_id FROM airports)

@@ -173,7 +173,7 @@ def sink_csv_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv_header(spark, path, schema=schema)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 JOIN_INNER_SQL = """
 SELECT f.robot_id, f.failure_type, f.date, f.time, r.plant_id, p.city, p.country

@@ -98,7 +98,7 @@ def ml_text_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     return text_classifier(Tables(spark, root).reviews)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 ML_HELPFULNESS_LABELS_SQL = """
 SELECT review_id, text, CAST(length(text) AS DOUBLE) AS feature,

@@ -217,7 +217,7 @@ def words_near_max_frequency_job(spark: SparkSession, root: str) -> DataFrame:
     return words_near_max_frequency(review_word_frequencies(Tables(spark, root).reviews))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 _YEAR = "year(make_timestamp(time * 1000000))"
 

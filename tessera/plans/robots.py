@@ -225,7 +225,7 @@ def single_robot_plants_job(spark: SparkSession, root: str) -> DataFrame:
     return single_robot_plants(Tables(spark, root).robots)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 FAILURES_DISTINCT_SQL = "SELECT DISTINCT robot_id, failure_type, date, time FROM failures"
 

@@ -263,7 +263,7 @@ def set_union_all_job(spark: SparkSession, root: str) -> DataFrame:
     return server_measurements(t.perf, t.anomalies)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 AGG_GLOBAL_MAX_SQL = "SELECT max(cpu) AS max_cpu FROM perf"
 

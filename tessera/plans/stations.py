@@ -285,7 +285,7 @@ def full_neighbourhood_readings_job(spark: SparkSession, root: str) -> DataFrame
     return full_neighbourhood_readings(t.register, t.stations)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 # Independent statements of what the jobs above return, over views named
 # like the tables; the tests compare each job with its statement.
 

@@ -128,7 +128,7 @@ def register_stream_archive_job(spark: SparkSession, root: str) -> DataFrame:
     return run_append(table_stream(spark, root, "register"), path, ckpt)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 def _bucket(seconds: int, shift: int = 0) -> str:
     return (f"make_timestamp(CAST((floor(epoch(ts) / {seconds}) * {seconds} - {shift}) "

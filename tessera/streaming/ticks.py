@@ -109,7 +109,7 @@ def stream_historical_breakout_sliding_job(spark: SparkSession, root: str) -> Da
                                  BREAKOUT_SCHEMA))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------- the same results as DuckDB statements
 
 def _start(seconds: int, back: int = 0) -> str:
     return (f"make_timestamp(CAST((floor(epoch(ts) / {seconds}) * {seconds} - {back}) "

@@ -1,4 +1,7 @@
-"""Domain jobs fed by caller-supplied tables: rules on small made-up inputs."""
+"""Domain jobs fed by caller-supplied tables: rules on small inputs.
+
+Every row here (names, addresses, log lines, users) is made up for the tests.
+"""
 
 from __future__ import annotations
 

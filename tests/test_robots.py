@@ -1,4 +1,4 @@
-"""Robot failure analyses against their reference statements and fixtures."""
+"""Robot failure analyses against DuckDB statements of the same results and fixtures."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_job_matches_reference(spark, sf_dir, odd_dir, job, sql, which):
+def test_job_matches_duckdb(spark, sf_dir, odd_dir, job, sql, which):
     root = sf_dir if which == "sf" else odd_dir
     assert_matches_sql(job(spark, root), root, sql)
 
@@ -84,6 +84,6 @@ GENERAL = [
 
 @pytest.mark.parametrize("job,sql", GENERAL, ids=[c[0].__name__ for c in GENERAL])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_general_job_matches_reference(spark, sf_dir, odd_dir, job, sql, which):
+def test_general_job_matches_duckdb(spark, sf_dir, odd_dir, job, sql, which):
     root = sf_dir if which == "sf" else odd_dir
     assert_matches_sql(job(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""Station analyses against their reference statements and small fixtures."""
+"""Station analyses against DuckDB statements of the same results and small fixtures."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_job_matches_reference(spark, sf_dir, odd_dir, job, sql, which):
+def test_job_matches_duckdb(spark, sf_dir, odd_dir, job, sql, which):
     root = sf_dir if which == "sf" else odd_dir
     n = assert_matches_sql(job(spark, root), root, sql)
     if which == "sf":

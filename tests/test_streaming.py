@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_job_matches_reference(spark, sf_dir, job, sql):
+def test_stream_job_matches_duckdb(spark, sf_dir, job, sql):
     n = assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
     assert n > 0
     # a second run resumes from saved progress and changes nothing

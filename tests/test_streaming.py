@@ -98,3 +98,22 @@ def test_variation_exactly_half_percent_is_excluded(spark):
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "stock_id", "lo", "hi"))
     assert [r.stock_id for r in tk.price_variation(ranges).collect()] == ["B"]
+
+
+def test_readings_exactly_three_hours_late_still_count(spark, scratch_dir):
+    t = dt.datetime(2015, 6, 1, 12, 0, 0)
+    late = t - dt.timedelta(hours=3)
+    batches = [[(1, t, 1, 0)], [(2, t + dt.timedelta(seconds=1), 1, 0)],
+               [(3, late + dt.timedelta(seconds=1), 1, 0), (4, late, 1, 0),
+                (5, late - dt.timedelta(seconds=1), 1, 0)]]   # the last is more than 3 h behind 12:00:01
+    inbox, out, ckpt = f"{scratch_dir}/inbox", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    os.makedirs(inbox)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["register"]).coalesce(1).write.parquet(f"{scratch_dir}/stage{i}")
+        for name in os.listdir(f"{scratch_dir}/stage{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{scratch_dir}/stage{i}/{name}", f"{inbox}/b{i}-{name}")
+        run_changelog(ss.full_count(file_stream(spark, inbox, SCHEMAS["register"])), out, ckpt)
+    got = {r.window_start: r.n for r in latest_versions(spark, out, ["window_start"], ss.FULL_COUNT_SCHEMA).collect()}
+    assert got[late] == 2 and got[t] == 2
+    assert late - dt.timedelta(seconds=2) not in got

@@ -23,12 +23,16 @@ def result_path(spark: SparkSession, name: str, root: str) -> str:
     return f"{output_dir(spark)}/{name}/{input_tag(root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def save_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, path: str, name: str | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at the new folder ``path``, optionally point
     external catalog table ``name`` at it, and return the stored table.
     Re-pointing the table changes only catalog metadata; no file is removed."""
     spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     if name:
         if spark.catalog.tableExists(name):
             kind = spark.catalog.getTable(name).tableType

@@ -65,16 +65,29 @@ def repeated_exceedances(perf: DataFrame, thr: float = EXCEEDANCE, more_than: in
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than))
 
 
+def _dates_with_repeats(per_day: DataFrame) -> DataFrame:
+    """(server_id, date, k) -> (server_id, dates): each date repeated k times,
+    in date order. Only one (date, k) pair per distinct day reaches the
+    server's task; the repeats are expanded inside the result row."""
+    pairs = F.sort_array(F.collect_list(F.struct(F.col("date"), F.col("k"))))
+    expand = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["date"], p["k"].cast("int"))))
+    return per_day.groupBy("server_id").agg(expand.alias("dates"))
+
+
 def exceedance_dates(perf: DataFrame, thr: float = EXCEEDANCE) -> DataFrame:
     """Per server with exceedances: their dates, one entry per sample, sorted."""
-    return (perf.where(F.col("cpu") > F.lit(thr)).groupBy("server_id")
-            .agg(F.sort_array(F.collect_list("date")).alias("dates")))
+    per_day = (perf.where(F.col("cpu") > F.lit(thr)).groupBy("server_id", "date")
+               .agg(F.count(F.lit(1)).alias("k")))
+    return _dates_with_repeats(per_day)
 
 
 def exceedance_dates_all_sensors(perf: DataFrame, thr: float = EXCEEDANCE) -> DataFrame:
     """As ``exceedance_dates`` for every server, with [] for clean ones."""
-    hit = F.when(F.col("cpu") > F.lit(thr), F.col("date"))
-    return perf.groupBy("server_id").agg(F.sort_array(F.collect_list(hit)).alias("dates"))
+    hits = F.count_if(F.coalesce(F.col("cpu") > F.lit(thr), F.lit(False)))
+    # days without an exceedance keep the server in the result with k = 0,
+    # which expands to no entry
+    per_day = perf.groupBy("server_id", "date").agg(hits.alias("k"))
+    return _dates_with_repeats(per_day)
 
 
 def sensors_by_exceedances(perf: DataFrame, thr: float = EXCEEDANCE) -> DataFrame:

@@ -49,12 +49,14 @@ def ingest_register(register: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def register_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Read the register under its declared schema, write valid readings and
+    """Read the register under its declared schema, write valid readings
+    (partitioned by date, so date filters on the table prune files) and
     quarantine the rest. Each run writes a new version of both outputs and
     returns the valid readings as stored, so a rerun never doubles rows."""
     valid, invalid = ingest_register(Tables(spark, root).register)
     save_table(invalid, result_path(spark, "register_quarantine", root))
-    return save_table(valid, result_path(spark, "register_valid", root))
+    stored = save_table(valid, result_path(spark, "register_valid", root), partition_by=["date"])
+    return stored.select(*valid.columns)
 
 
 # ---------------------------------------------------------- criticality

@@ -1,0 +1,3 @@
+"""Structured Streaming jobs: ``io`` (file-stream sources, exactly-once
+append and changelog sinks, event time), ``stations`` (occupancy readings)
+and ``ticks`` (stock prices)."""

@@ -53,3 +53,32 @@ def test_year_filters_reach_the_scan(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = _plan(servers.agg_global_max_job(spark, sf_dir))
     assert "ReadSchema: struct<cpu:double>" in plan
+
+
+def test_hot_key_results_match_brute_force(spark):
+    import datetime as dt
+
+    import numpy as np
+    import pandas as pd
+
+    from tessera.sources.tables import SCHEMAS
+
+    rng = np.random.default_rng(11)
+    n = 3000
+    robots_ids = np.where(rng.random(n) < 1 / 3, "R1", rng.choice([f"R{i}" for i in range(2, 40)], n))
+    days = [(dt.date(2022, 1, 1) + dt.timedelta(days=int(d))).strftime("%Y/%m/%d") for d in rng.integers(0, 60, n)]
+    times = [f"{h:02d}:{m:02d}:00" for h, m in zip(rng.integers(0, 24, n), rng.integers(0, 60, n))]
+    types = rng.choice(["Jam", "Engine", "PowerLoss"], n)
+    pdf = pd.DataFrame({"robot_id": robots_ids, "failure_type": types, "date": days, "time": times})
+    failures = spark.createDataFrame(pdf, SCHEMAS["failures"])
+
+    got = {r.robot_id: (r.date, r.time, r.failure_type) for r in robots.latest_failure_per_robot(failures).collect()}
+    exp = {k: (g.iloc[0].date, g.iloc[0].time, g.iloc[0].failure_type)
+           for k, g in pdf.sort_values(["date", "time", "failure_type"], ascending=[False, False, True])
+           .groupby("robot_id")}
+    assert got == exp
+
+    got = {(r.robot_id, r.first_date) for r in robots.consecutive_day_failures(failures).collect()}
+    day_sets = pdf.assign(d=pd.to_datetime(pdf.date).dt.date).groupby("robot_id")["d"].apply(set)
+    exp = {(k, d) for k, s in day_sets.items() for d in s if d + dt.timedelta(days=1) in s}
+    assert got == exp

@@ -30,10 +30,12 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
 
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their group ``keys``, ties
-    included. A grouped maximum joined back on (keys, value): partial
-    aggregation keeps a hot group from landing in one task."""
-    best = df.groupBy(*keys).agg(F.max(value).alias(value))
-    return df.join(best, [*keys, value], "left_semi")
+    included: ``rank() = 1``. Spark plans it with a per-partition group
+    limit before the shuffle that keeps every row tied at the top, so a hot
+    group sends only its local leaders, and the input is read once."""
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
+    return (df.where(F.col(value).isNotNull())
+            .withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank"))
 
 
 def best_per_group(df: DataFrame, keys: Sequence[str],

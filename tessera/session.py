@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # partitions and splits skewed ones; UTC keeps calendar fields of epoch
 # seconds and streaming event time independent of the machine's zone.
 DEFAULT_CONF = {
+    # no web server: progress is read from explain() and event logs instead
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

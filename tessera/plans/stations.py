@@ -84,18 +84,24 @@ def most_critical_slot(register: DataFrame, thr: float = CRITICALITY_THRESHOLD)
                           [F.col("criticality").desc(), "hour", "weekday"])
 
 
+# One KML placemark per line; fields in order: station id, weekday, hour,
+# criticality, longitude, latitude.
+PLACEMARK_TEMPLATE = (
+    '<Placemark><name>%s</name><ExtendedData>'
+    '<Data name="DayWeek"><value>%s</value></Data>'
+    '<Data name="Hour"><value>%s</value></Data>'
+    '<Data name="Criticality"><value>%s</value></Data>'
+    '</ExtendedData><Point><coordinates>%s,%s</coordinates></Point></Placemark>'
+)
+
+
 def placemarks(slots: DataFrame, stations: DataFrame) -> DataFrame:
     """One KML ``Placemark`` line per station slot with known coordinates."""
     located = (slots.join(stations.select("station_id", "longitude", "latitude"), "station_id")
                .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()))
-    line = F.concat(
-        F.lit("<Placemark><name>"), F.col("station_id").cast("string"),
-        F.lit('</name><ExtendedData><Data name="DayWeek"><value>'), xml_escape("weekday"),
-        F.lit('</value></Data><Data name="Hour"><value>'), F.col("hour").cast("string"),
-        F.lit('</value></Data><Data name="Criticality"><value>'), shortest_decimal("criticality"),
-        F.lit("</value></Data></ExtendedData><Point><coordinates>"),
-        shortest_decimal("longitude"), F.lit(","), shortest_decimal("latitude"),
-        F.lit("</coordinates></Point></Placemark>"))
+    line = F.format_string(PLACEMARK_TEMPLATE, F.col("station_id").cast("string"), xml_escape("weekday"),
+                           F.col("hour").cast("string"), shortest_decimal("criticality"),
+                           shortest_decimal("longitude"), shortest_decimal("latitude"))
     return located.select("station_id", line.alias("placemark"))
 
 

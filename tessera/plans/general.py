@@ -8,14 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import date_of_text, year_of_text
+from tessera.functions.calendar import date_of_text
 from tessera.operators.joins import join_anti, join_left_default, join_semi
 from tessera.operators.sets import distinct_rows
 from tessera.plans.common import result_path
 from tessera.plans.ml import assemble_features
 from tessera.sources.files import scan_csv_header, scan_text
 from tessera.sources.sinks import write_csv, write_text
-from tessera.sources.tables import SCHEMAS, Tables
+from tessera.sources.tables import Tables
 
 
 def failures_with_sites(failures: DataFrame, robots: DataFrame, plants: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_any
-from tessera.operators.joins import join_left_default
 
 
 def _in_country(pois: DataFrame, country: str) -> DataFrame:

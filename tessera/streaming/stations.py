@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.plans.common import result_path
 from tessera.session import output_dir
 from tessera.sources.tables import Tables
 from tessera.streaming.io import (

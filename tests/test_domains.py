@@ -5,8 +5,6 @@ Every row here (names, addresses, log lines, users) is made up for the tests.
 
 from __future__ import annotations
 
-import pytest
-
 from tessera.plans import apps, media, patches, people, places, retail, social, weblogs
 
 

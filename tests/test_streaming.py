@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS, Tables
 from tessera.streaming import stations as ss, ticks as tk
-from tessera.streaming.io import file_stream, latest_versions, run_append, run_changelog
+from tessera.streaming.io import file_stream, latest_versions, run_changelog
 from tests.compare import assert_matches_sql, assert_same_rows
 
 CASES = [

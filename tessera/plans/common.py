@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -65,3 +66,17 @@ def write_and_count(df: DataFrame, path: str, label: str, fmt: str = "parquet",
     n = int(obs.get["rows"])
     log.info("%s: %d", label, n)
     return n
+
+
+def report_rows(df: DataFrame, label: str) -> DataFrame:
+    """``df`` with its row count reported under ``label`` once an action
+    computes it: the count is an observation taken in that same pass, and a
+    background waiter logs it, so reporting costs no extra job."""
+    obs = Observation(label)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+
+    def wait_and_log() -> None:
+        log.info("%s: %d rows", label, int(obs.get["rows"]))
+
+    threading.Thread(target=wait_and_log, name=f"report-{label}", daemon=True).start()
+    return observed

@@ -16,6 +16,7 @@ from tessera.operators.graph import bfs_hops, connected_components, walk_counts,
 from tessera.operators.ranking import top_k
 from tessera.plans.common import report_count, result_path, save_table
 from tessera.sources.sinks import split_valid
+from tessera.session import materialize
 from tessera.sources.tables import Tables
 
 HUB = 1526
@@ -141,13 +142,18 @@ def graph_farthest_vertex_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_connected_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """Component labels of every airport; the number of components with at
+    least three airports is counted from the stored labels and reported."""
     t = Tables(spark, root)
-    return airport_components(t.airports, t.routes)
+    labels = materialize(airport_components(t.airports, t.routes))
+    report_count(large_components(labels), "components with at least 3 airports")
+    return labels
 
 
 def graph_connected_components_report(spark: SparkSession, root: str) -> int:
     """The number of components with at least three airports."""
-    return report_count(large_components(graph_connected_components_job(spark, root)),
+    t = Tables(spark, root)
+    return report_count(large_components(airport_components(t.airports, t.routes)),
                         "components with at least 3 airports")
 
 

@@ -17,7 +17,7 @@ from tessera.functions.text import space_token_count, words
 from tessera.operators.aggregates import group_all, period_counts
 from tessera.operators.pairs import cooccurrence_counts
 from tessera.operators.ranking import best_per_group, rows_at_group_max, top_k
-from tessera.plans.common import result_path, write_and_count
+from tessera.plans.common import report_rows, result_path, write_and_count
 from tessera.session import materialize
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import Tables
@@ -214,7 +214,9 @@ def prefix_word_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def words_near_max_frequency_job(spark: SparkSession, root: str) -> DataFrame:
-    return words_near_max_frequency(review_word_frequencies(Tables(spark, root).reviews))
+    """The words near the top frequency; their number is reported when computed."""
+    return report_rows(words_near_max_frequency(review_word_frequencies(Tables(spark, root).reviews)),
+                       "words_near_max_frequency")
 
 
 # ---------------------------------- the same results as DuckDB statements

@@ -16,7 +16,7 @@ from tessera.operators.aggregates import group_all, single_value
 from tessera.operators.joins import join_left_default
 from tessera.operators.ranking import rows_at_max, top_k, top_k_numbered
 from tessera.operators.sets import union_all
-from tessera.plans.common import report_count
+from tessera.plans.common import report_count, report_rows
 from tessera.sources.tables import Tables
 
 EXCEEDANCE = 50.0
@@ -258,8 +258,9 @@ def servers_with_anomalous_year_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def healthy_datacenters_job(spark: SparkSession, root: str) -> DataFrame:
+    """The healthy data centres; their number is reported when computed."""
     t = Tables(spark, root)
-    return healthy_datacenters(t.servers, t.anomalies)
+    return report_rows(healthy_datacenters(t.servers, t.anomalies), "healthy_datacenters")
 
 
 def healthy_datacenters_report(spark: SparkSession, root: str) -> int:

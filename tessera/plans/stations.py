@@ -19,7 +19,7 @@ from tessera.functions.formatting import shortest_decimal, xml_escape
 from tessera.operators.aggregates import conditional_ratio, group_all
 from tessera.operators.joins import explode_delimited
 from tessera.operators.ranking import best_per_group
-from tessera.plans.common import result_path, save_table, write_and_count
+from tessera.plans.common import report_rows, result_path, save_table, write_and_count
 from tessera.sources.sinks import split_valid, write_csv, write_text
 from tessera.sources.tables import Tables
 
@@ -289,8 +289,9 @@ def station_neighbour_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_neighbourhood_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The qualifying readings; their number is reported when computed."""
     t = Tables(spark, root)
-    return full_neighbourhood_readings(t.register, t.stations)
+    return report_rows(full_neighbourhood_readings(t.register, t.stations), "full_neighbourhood_readings")
 
 
 # ---------------------------------- the same results as DuckDB statements

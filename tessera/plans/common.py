@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-import threading
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import input_tag, output_dir
+from tessera.session import input_tag, materialize, output_dir
 
 log = logging.getLogger("tessera")
 
@@ -54,29 +52,24 @@ def report_count(df: DataFrame, label: str) -> int:
 
 def write_and_count(df: DataFrame, path: str, label: str, fmt: str = "parquet",
                     header: bool = True) -> int:
-    """Write ``df`` and return its row count, measured by an observation in
-    the same pass as the write (no second execution)."""
-    obs = Observation(label)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists")
+    """Write ``df`` to the new folder ``path`` and return its row count, taken
+    from what was written (Parquet counts come from file metadata)."""
+    spark = df.sparkSession
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", str(header).lower()).csv(path)
+        n = spark.read.option("header", str(header).lower()).csv(path).count()
     else:
         writer.format(fmt).save(path)
-    n = int(obs.get["rows"])
+        n = spark.read.format(fmt).load(path).count()
     log.info("%s: %d", label, n)
     return n
 
 
 def report_rows(df: DataFrame, label: str) -> DataFrame:
-    """``df`` with its row count reported under ``label`` once an action
-    computes it: the count is an observation taken in that same pass, and a
-    background waiter logs it, so reporting costs no extra job."""
-    obs = Observation(label)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-
-    def wait_and_log() -> None:
-        log.info("%s: %d rows", label, int(obs.get["rows"]))
-
-    threading.Thread(target=wait_and_log, name=f"report-{label}", daemon=True).start()
-    return observed
+    """``df`` stored once in the checkpoint folder, its row count logged under
+    ``label``, and the stored rows returned: one computing pass, and the
+    count reads the stored copy."""
+    stored = materialize(df)
+    log.info("%s: %d rows", label, stored.count())
+    return stored

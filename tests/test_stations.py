@@ -122,11 +122,6 @@ def test_cogroup_questions_answers(spark, sf_dir, odd_dir):
 
 def test_registered_job_reports_its_row_count(spark, sf_dir, caplog):
     import logging
-    import time
     caplog.set_level(logging.INFO, logger="tessera")
     n = st.full_neighbourhood_readings_job(spark, sf_dir).count()
-    for _ in range(50):
-        if any("full_neighbourhood_readings" in r.getMessage() for r in caplog.records):
-            break
-        time.sleep(0.1)
     assert any(r.getMessage() == f"full_neighbourhood_readings: {n} rows" for r in caplog.records)

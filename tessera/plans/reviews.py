@@ -180,8 +180,9 @@ def repeat_best_sellers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def steady_reviewed_products_job(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
-    """Small sample tables hold far fewer than 150 reviews per product-year,
-    so the published job checks a threshold of ``n`` reviews per year."""
+    """Products reviewed at least ``n`` times in every year 2010-2019. Tables
+    far smaller than the full review history hold much fewer than 150
+    reviews per product and year, so this job's default threshold is 2."""
     return steady_reviewed_products(Tables(spark, root).reviews, n=n)
 
 

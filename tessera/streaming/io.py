@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,8 +110,9 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str],
     """The newest row of every key in a changelog folder."""
     try:
         log = spark.read.parquet(path)
-    except Exception as err:  # no batch written yet: an empty result
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        # no batch has been written yet: the result is empty
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], schema)
         raise
     newest = best_per_group(log, keys, [F.col("batch").desc()])

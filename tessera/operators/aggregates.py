@@ -52,8 +52,3 @@ def single_value(col: str | Column) -> Column:
     min = max and every row non-null (cheaper than a distinct count)."""
     c = F.col(col) if isinstance(col, str) else col
     return (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
-
-
-def scalar_mean(df: DataFrame, value: str) -> Column:
-    """The mean of ``value`` over ``df`` as a scalar subquery column."""
-    return df.select(F.avg(value)).scalar()

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import split_ids
+
 
 def join_left_default(left: DataFrame, right: DataFrame, keys: Sequence[str],
                       defaults: Mapping[str, object]) -> DataFrame:
@@ -33,8 +35,7 @@ def join_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def explode_delimited(df: DataFrame, key: str, column: str, element: str,
                       sep: str = " ", cast: str | None = None) -> DataFrame:
     """One row per non-empty element of a ``sep``-separated list column."""
-    tokens = F.filter(F.split(F.col(column), sep, -1), lambda t: t != F.lit(""))
-    out = df.select(key, F.explode(tokens).alias(element))
+    out = df.select(key, F.explode(split_ids(column, sep)).alias(element))
     if cast:
         out = out.withColumn(element, F.col(element).try_cast(cast))
     return out

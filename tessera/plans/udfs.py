@@ -58,9 +58,11 @@ def slot_label(hour: int | None) -> str | None:
 
 
 def occupancy_share(used: pd.Series, free: pd.Series) -> pd.Series:
-    """Share of a station's slots in use; null when the station reports none."""
-    total = used.astype("float64") + free.astype("float64")
-    return (used.astype("float64") / total.where(total > 0)).astype("float64")
+    """Share of a station's slots in use; null (not NaN) when the station
+    reports no slots or a count is missing."""
+    used_f = used.astype("Float64")
+    total = used_f + free.astype("Float64")
+    return used_f / total.where(total > 0)
 
 
 def udf_column_job(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +82,13 @@ def udf_sql_job(spark: SparkSession, root: str) -> DataFrame:
                occupancy_share(used_slots, free_slots) AS occupancy
         FROM register
     """)
+
+
+# ---------------------------------- the same results as DuckDB statements
+
+UDF_SQL_SQL = """
+SELECT station_id, ts,
+       CAST(hour(ts) // 4 * 4 AS VARCHAR) || '-' || CAST(hour(ts) // 4 * 4 + 3 AS VARCHAR) AS slot,
+       used_slots / nullif(used_slots + free_slots, 0) AS occupancy
+FROM register
+"""

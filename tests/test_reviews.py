@@ -108,3 +108,18 @@ def test_text_classifier_separable(spark):
     rows.append((101, "P", "y", None, 0, 0, 5, 0, None, "bad"))
     out = ml.text_classifier(spark.createDataFrame(rows, SCHEMAS["reviews"])).collect()
     assert {r.review_id: r.prediction for r in out} == {100: 1.0, 101: 0.0}
+
+
+def test_sql_functions_match_duckdb(spark, sf_dir, odd_dir):
+    from tessera.plans import udfs
+    for root in (sf_dir, odd_dir):
+        assert_matches_sql(udfs.udf_sql_job(spark, root), root, udfs.UDF_SQL_SQL)
+
+
+def test_udf_column_display_names(spark):
+    from tessera.plans import udfs
+    # made-up profile names
+    df = spark.createDataFrame([(1, '  "ann LEE" '), (2, None), (3, '""')], "review_id long, profile_name string")
+    got = {r.review_id: r.display_name for r in udfs.with_udf_column(
+        df, udfs.display_name, ["profile_name"], "string", "display_name").collect()}
+    assert got == {1: "Ann Lee", 2: None, 3: None}

@@ -46,10 +46,14 @@ def top_product_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def product_pair_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """All shared pairs, also written as an ordered CSV result file."""
-    pairs = product_pair_counts(Tables(spark, root).reviews)
-    write_csv(pairs, result_path(spark, "product_pair_counts", root))
-    return pairs
+    """All shared pairs, also written as an ordered CSV result file. The
+    counts are stored once, so the file and the returned rows share one
+    computation of the pairs."""
+    pairs = materialize(cooccurrence_counts(Tables(spark, root).reviews, "user_id", "product_id",
+                                            min_groups=2, names=("product_a", "product_b", "n_users")))
+    ordered = pairs.orderBy(F.col("n_users").desc())
+    write_csv(ordered, result_path(spark, "product_pair_counts", root))
+    return ordered
 
 
 # ------------------------------------------------------- yearly counts

@@ -21,6 +21,7 @@ from tessera.operators.joins import explode_delimited
 from tessera.operators.ranking import best_per_group
 from tessera.plans.common import report_rows, result_path, save_table, write_and_count
 from tessera.sources.sinks import split_valid, write_csv, write_text
+from tessera.session import materialize
 from tessera.sources.tables import Tables
 
 CRITICALITY_THRESHOLD = 0.4
@@ -113,9 +114,8 @@ def critical_slot_placemarks(register: DataFrame, stations: DataFrame,
 def critical_slot_placemarks_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish each station's most critical slot as placemark text lines."""
     t = Tables(spark, root)
-    marks = critical_slot_placemarks(t.register, t.stations)
-    path = result_path(spark, "critical_slot_placemarks", root)
-    write_text(marks, path, columns=["placemark"])
+    marks = materialize(critical_slot_placemarks(t.register, t.stations))
+    write_text(marks, result_path(spark, "critical_slot_placemarks", root), columns=["placemark"])
     return marks
 
 
@@ -128,11 +128,19 @@ def criticality_report(register: DataFrame, stations: DataFrame,
             .orderBy(F.col("criticality").desc(), "station_id", "weekday", "hour"))
 
 
+def _publish_report(spark: SparkSession, report: DataFrame, name: str, root: str) -> DataFrame:
+    """Store the report rows once, write them as an ordered CSV file with a
+    header, and return them in the same order."""
+    order = [F.col(report.columns[3]).desc(), "station_id", "weekday", "hour"]
+    stored = materialize(report)
+    ordered = stored.orderBy(*order)
+    write_csv(ordered, result_path(spark, name, root), header=True)
+    return ordered
+
+
 def criticality_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    report = criticality_report(t.register, t.stations)
-    write_csv(report, result_path(spark, "criticality_report", root), header=True)
-    return report
+    return _publish_report(spark, criticality_report(t.register, t.stations), "criticality_report", root)
 
 
 # The criticality report as one SQL statement over the views ``register`` and
@@ -181,9 +189,8 @@ def sql_criticality_report(spark: SparkSession, register: DataFrame, stations: D
 
 def sql_criticality_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    report = sql_criticality_report(spark, t.register, t.stations)
-    write_csv(report, result_path(spark, "sql_criticality_report", root), header=True)
-    return report
+    return _publish_report(spark, sql_criticality_report(spark, t.register, t.stations),
+                           "sql_criticality_report", root)
 
 
 # ------------------------------------------------------- free-slot shares

@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tessera.session import checkpoint_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the session's
+    checkpoint folder, and read back. What follows neither repeats the work
+    before it nor depends on the executors that did it."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

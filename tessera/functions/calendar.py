@@ -40,7 +40,8 @@ def year_of_text(date_text: str | Column, sep: str = "/") -> Column:
 
 def date_of_text(date_text: str | Column) -> Column:
     """``DATE`` from ``yyyy/MM/dd`` text; null when the text is not a date."""
-    return F.regexp_replace(_col(date_text), "/", "-").try_cast("date")
+    text = _col(date_text)
+    return F.when(text.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.replace(text, F.lit("/"), F.lit("-"))).try_cast("date")
 
 
 def hour_of_text(time_text: str | Column) -> Column:
@@ -49,10 +50,10 @@ def hour_of_text(time_text: str | Column) -> Column:
 
 
 def timestamp_of_texts(date_text: str | Column, time_text: str | Column) -> Column:
-    """``TIMESTAMP_NTZ`` from ``yyyy/MM/dd`` and ``HH:mm[:ss]`` texts; null when
+    """``TIMESTAMP_NTZ`` from ``yyyy/MM/dd`` and ``HH:mm`` texts; null when
     either does not parse."""
-    text = F.concat_ws(" ", F.regexp_replace(_col(date_text), "/", "-"), _col(time_text))
-    return text.try_cast("timestamp_ntz")
+    time = F.when(_col(time_text).rlike(r"^\d{2}:\d{2}$"), _col(time_text))
+    return F.concat(date_of_text(date_text).cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
 
 
 def utc_date_of_epoch(seconds: str | Column) -> Column:

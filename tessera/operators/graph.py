@@ -3,12 +3,12 @@
 Iterative algorithms loop on the driver over Spark jobs; the data stays on
 the executors. Every round's output is checkpointed to the session's shared
 checkpoint folder so lineage stays short and a lost executor only costs the
-current round. Each loop stops on convergence and raises at its limit.
+current round. Each loop ends when nothing changes any more.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,11 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 
-class ConvergenceError(RuntimeError):
-    """An iterative graph job did not converge within its round limit."""
-
-
 def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False,
-             max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False) -> DataFrame:
     """Fewest hops from any of ``sources`` (column ``id``) to every reachable
     vertex along ``edges`` (``src`` -> ``dst``); with ``reverse`` the hops
     are counted *to* the sources. Sources have hops 0.
@@ -36,17 +31,14 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False,
     a, b = ("dst", "src") if reverse else ("src", "dst")
     adjacency = _cut(edges.select(F.col(a).alias("_from"), F.col(b).alias("id")).distinct())
     frontier = _cut(sources.select("id").distinct())
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    for hop in range(1, max_rounds + 1):
-        reached = reduce(lambda x, y: x.unionByName(y), [lv.select("id") for lv in levels])
-        nxt = (frontier.withColumnRenamed("id", "_from").join(adjacency, "_from")
-               .select("id").distinct().join(reached, "id", "left_anti"))
-        nxt = _cut(nxt)
+    reached = frontier.withColumn("hops", F.lit(0))
+    for hop in count(1):
+        nxt = _cut(frontier.withColumnRenamed("id", "_from").join(adjacency, "_from")
+                   .select("id").distinct().join(reached, "id", "left_anti"))
         if nxt.isEmpty():
-            return reduce(lambda x, y: x.unionByName(y), levels).withColumn("hops", F.col("hops").cast("int"))
-        levels.append(nxt.withColumn("hops", F.lit(hop)))
+            return reached
+        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
-    raise ConvergenceError(f"search did not finish within {max_rounds} rounds")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -65,15 +57,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components: (id, component), the component being the
     smallest vertex id in it. Alternating large-star / small-star rounds
     (Kiveris et al., 2014) need O(log n) rounds, not the graph's diameter."""
     e = _cut(edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
              .distinct())
-    for _ in range(max_rounds):
+    while True:
         nxt = _cut(_small_star(_large_star(e)))
         # converged when the edge set is unchanged: no edge on one side only
         changed = (nxt.withColumn("_new", F.lit(True))
@@ -85,7 +76,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                     .join(labels.withColumnRenamed("a", "id"), "id", "left")
                     .select("id", F.least(F.coalesce("component", "id"), F.col("id")).alias("component")))
         e = nxt
-    raise ConvergenceError(f"components did not converge within {max_rounds} rounds")
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:

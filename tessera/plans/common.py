@@ -7,6 +7,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tessera.session import input_tag, materialize, output_dir
 
@@ -22,25 +23,30 @@ def result_path(spark: SparkSession, name: str, root: str) -> str:
     return f"{output_dir(spark)}/{name}/{input_tag(root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def save_table(df: DataFrame, path: str, name: str | None = None,
-               partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at the new folder ``path``, optionally point
-    external catalog table ``name`` at it, and return the stored table.
-    Re-pointing the table changes only catalog metadata; no file is removed."""
-    spark = df.sparkSession
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at the new folder ``path`` and return the stored
+    table, read under the same schema (so no rows give an empty table)."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if name:
-        if spark.catalog.tableExists(name):
-            kind = spark.catalog.getTable(name).tableType
-            if kind != "EXTERNAL":
-                raise ValueError(f"table {name} is {kind}; only external tables are re-pointed")
-            spark.sql(f"DROP TABLE `{name}`")
-        spark.catalog.createTable(name, path=path, source="parquet")
-        return spark.table(name)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(spark: SparkSession, name: str, path: str, schema: T.StructType,
+            partition_by: list[str] | None = None) -> None:
+    """Point external catalog table ``name`` at the complete run in ``path``.
+    This changes only catalog metadata; no file is removed."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"table {name} is {kind}; only external tables are re-pointed")
+        spark.sql(f"DROP TABLE `{name}`")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
 
 
 def report_count(df: DataFrame, label: str) -> int:

@@ -209,7 +209,7 @@ SELECT review_id, [CAST(helpfulness_numerator AS DOUBLE), CAST(helpfulness_denom
 FROM reviews
 """
 SINK_TEXT_SQL = """
-SELECT concat_ws(chr(9), robot_id, failure_type, date, time) AS line FROM failures
+SELECT concat_ws(chr(9), coalesce(robot_id, ''), coalesce(failure_type, ''), coalesce(date, ''), coalesce(time, '')) AS line FROM failures
 """
 SINK_CSV_SQL = JOIN_LEFT_DEFAULT_SQL
 FILTER_PERIOD_SQL = """

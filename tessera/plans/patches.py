@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_left_default
 from tessera.operators.ranking import best_per_group, rows_at_max
 
 
 def fully_patched_servers(servers: DataFrame, patches: DataFrame, applied: DataFrame) -> DataFrame:
-    """Servers whose number of applied patches equals the number of patches
-    released for their operating system, and servers whose system has none;
-    one row per server."""
-    per_os = patches.groupBy("os").agg(F.count(F.lit(1)).alias("n_os"))
-    per_server = applied.groupBy("server_id").agg(F.count(F.lit(1)).alias("n_applied"))
-    s = join_left_default(servers.select("server_id", "os").distinct(), per_os, ["os"], {"n_os": 0})
-    s = join_left_default(s, per_server, ["server_id"], {"n_applied": 0})
-    return (s.where((F.col("n_os") == 0) | (F.col("n_applied") == F.col("n_os")))
-            .select("server_id").distinct())
+    """Servers that applied every patch released for their operating system,
+    and servers whose system has none; one row per server."""
+    wanted = servers.select("server_id", "os").distinct().join(patches.select("os", "patch_id").distinct(), "os")
+    missing = wanted.join(applied.select("server_id", "patch_id"), ["server_id", "patch_id"], "left_anti")
+    return servers.select("server_id").distinct().join(missing.select("server_id"), "server_id", "left_anti")
 
 
 def latest_patch_per_server(applied: DataFrame, year: int = 2022) -> DataFrame:
@@ -31,5 +26,4 @@ def latest_patch_per_server(applied: DataFrame, year: int = 2022) -> DataFrame:
 def most_patched_servers(applied: DataFrame, servers: DataFrame, year: int = 2022) -> DataFrame:
     counts = (applied.where(F.col("date").startswith(f"{year}/")).groupBy("server_id")
               .agg(F.count(F.lit(1)).alias("n")))
-    return (rows_at_max(counts, "n").join(servers.select("server_id", "os"), "server_id")
-            .select("server_id", "os"))
+    return rows_at_max(counts.join(servers.select("server_id", "os"), "server_id"), "n").select("server_id", "os")

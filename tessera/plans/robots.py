@@ -32,7 +32,7 @@ def failure_days_without_jam(failures: DataFrame, year: int = 2021, jam: str = "
     """(robot, date) of every failure in ``year`` minus the robot-days that had
     a ``jam``; surviving duplicates stay."""
     a = failures.where(_year_prefix(year)).select("robot_id", "date")
-    b = failures.where(F.col("failure_type") == F.lit(jam)).select("robot_id", "date")
+    b = failures.where(_year_prefix(year) & (F.col("failure_type") == F.lit(jam))).select("robot_id", "date")
     return subtract_keep_duplicates(a, b)
 
 

@@ -13,27 +13,24 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import rows_at_max
 
 
-def follower_counts(edges: DataFrame, linktype: str = "follow") -> DataFrame:
-    """In-degree over ``linktype`` edges; vertices with none are omitted."""
-    return (edges.where(F.col("linktype") == F.lit(linktype)).groupBy(F.col("dst").alias("id"))
+def follower_counts(vertices: DataFrame, edges: DataFrame, linktype: str = "follow",
+                    type_col: str = "entityType", user: str = "user") -> DataFrame:
+    """Followers of each user over ``linktype`` edges; users with none are omitted."""
+    users = vertices.where(F.col(type_col) == F.lit(user)).select(F.col("id").alias("dst"))
+    return (edges.where(F.col("linktype") == F.lit(linktype)).join(users, "dst", "left_semi").groupBy(F.col("dst").alias("id"))
             .agg(F.count(F.lit(1)).alias("numFollowers")))
 
 
-def most_followed(edges: DataFrame, linktype: str = "follow") -> DataFrame:
-    return rows_at_max(follower_counts(edges, linktype), "numFollowers")
+def most_followed(vertices: DataFrame, edges: DataFrame, linktype: str = "follow") -> DataFrame:
+    return rows_at_max(follower_counts(vertices, edges, linktype), "numFollowers")
 
 
 def unreciprocated_friends(edges: DataFrame, linktype: str = "friend") -> DataFrame:
-    """Friend edges a -> b, once per edge b -> a of another (non-null) type,
-    and once more when there is no edge b -> a at all."""
-    friends = edges.where(F.col("linktype") == F.lit(linktype)).select(
-        F.col("src").alias("a"), F.col("dst").alias("b"))
-    back = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"), F.col("linktype").alias("t"))
-    other_back = (friends.join(back, ["a", "b"])
-                  .where(F.col("t") != F.lit(linktype)).select("a", "b"))
-    no_back = friends.join(back.select("a", "b"), ["a", "b"], "left_anti")
-    return other_back.unionByName(no_back).select(F.col("a").alias("IdFriend"),
-                                                  F.col("b").alias("IdNotFriend"))
+    """Friend edges a -> b where b has no friend edge back to a."""
+    friends = edges.where(F.col("linktype") == F.lit(linktype))
+    back = friends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return friends.join(back, ["src", "dst"], "left_anti").select(F.col("src").alias("IdFriend"),
+                                                                  F.col("dst").alias("IdNotFriend"))
 
 
 def followed_topics(vertices: DataFrame, edges: DataFrame, type_col: str = "entityType",

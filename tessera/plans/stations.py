@@ -19,9 +19,9 @@ from tessera.functions.formatting import shortest_decimal, xml_escape
 from tessera.operators.aggregates import conditional_ratio, group_all
 from tessera.operators.joins import explode_delimited
 from tessera.operators.ranking import best_per_group
-from tessera.plans.common import report_rows, result_path, save_table, write_and_count
+from tessera.plans.common import publish, report_rows, result_path, save_table, write_and_count
 from tessera.sources.sinks import split_valid, write_csv, write_text
-from tessera.session import materialize
+from tessera.session import input_tag, materialize
 from tessera.sources.tables import Tables
 
 CRITICALITY_THRESHOLD = 0.4
@@ -52,11 +52,16 @@ def ingest_register(register: DataFrame) -> tuple[DataFrame, DataFrame]:
 def register_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Read the register under its declared schema, write valid readings
     (partitioned by date, so date filters on the table prune files) and
-    quarantine the rest. Each run writes a new version of both outputs and
-    returns the valid readings as stored, so a rerun never doubles rows."""
+    quarantine the rest. Each run writes a new version of both outputs; once
+    both are complete, the tables ``register_valid_<input tag>`` and
+    ``register_quarantine_<input tag>`` point to it. Rows of a date are
+    brought together first, so the number of files follows the dates."""
     valid, invalid = ingest_register(Tables(spark, root).register)
-    save_table(invalid, result_path(spark, "register_quarantine", root))
-    stored = save_table(valid, result_path(spark, "register_valid", root), partition_by=["date"])
+    rejected, accepted = (result_path(spark, f"register_{kind}", root) for kind in ("quarantine", "valid"))
+    save_table(invalid, rejected)
+    stored = save_table(valid.hint("rebalance", "date"), accepted, partition_by=["date"])
+    publish(spark, f"register_quarantine_{input_tag(root)}", rejected, invalid.schema)
+    publish(spark, f"register_valid_{input_tag(root)}", accepted, valid.schema, ["date"])
     return stored.select(*valid.columns)
 
 
@@ -179,6 +184,8 @@ def sql_criticality_report(spark: SparkSession, register: DataFrame, stations: D
     """
     if isinstance(thr, bool) or not isinstance(thr, Real):
         raise TypeError(f"threshold must be a number, got {type(thr).__name__}")
+    if thr != thr:
+        raise ValueError("threshold must be a number, got NaN")
     register.createOrReplaceTempView(views[0])
     stations.createOrReplaceTempView(views[1])
     weekdays = ", ".join(f"'{d}'" for d in WEEKDAY_ABBREVIATIONS)

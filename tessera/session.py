@@ -51,6 +51,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _beside_warehouse(spark: SparkSession, folder: str, key: str) -> str:
+    """Where ``key`` is unset: a folder in the warehouse, if all executors see that."""
+    warehouse = spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None)
+    if not warehouse and spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {key} to a folder that the driver and all executors share")
+    return (warehouse or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse").rstrip("/") + f"/{folder}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, taken from ``spark.checkpoint.dir``.
 
@@ -64,8 +72,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not current:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    fallback = warehouse.rstrip("/") + "/_checkpoints"
+    fallback = _beside_warehouse(spark, "_checkpoints", "spark.checkpoint.dir")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
@@ -75,8 +82,7 @@ def output_dir(spark: SparkSession) -> str:
     configured = _conf(spark, "tessera.output.dir")
     if configured:
         return configured.rstrip("/")
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    return warehouse.rstrip("/") + "/_results"
+    return _beside_warehouse(spark, "_results", "tessera.output.dir")
 
 
 def input_tag(path: str) -> str:

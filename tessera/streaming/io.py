@@ -32,23 +32,22 @@ EVENT_TIME = "event_time"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
-                glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the files arriving in ``folder`` (optionally only names
-    matching ``glob``), read under the declared ``schema``."""
+                max_files_per_trigger: int | None = None, header: bool = False) -> DataFrame:
+    """Rows of the files arriving in ``folder`` (a path or path pattern), read
+    under the declared ``schema``. ``header``: CSV files begin with a header line."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", str(header).lower())
     return reader.load(folder)
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` under ``root`` (files ``name.parquet``) as a stream."""
-    return file_stream(spark, root, SCHEMAS[name], glob=f"{name}.parquet",
+    """Table ``name`` under ``root`` as a stream: one file ``name.parquet`` or
+    a folder of that name with part files. The pattern matches either."""
+    return file_stream(spark, f"{str(root).rstrip('/')}/{name}.parque[t]", SCHEMAS[name],
                        max_files_per_trigger=max_files_per_trigger)
 
 
@@ -83,7 +82,7 @@ def run_append(df: DataFrame, path: str, checkpoint: str, available_now: bool =
               .option("checkpointLocation", checkpoint).option("path", path))
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
-        return df.sparkSession.read.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     return writer.trigger(processingTime=processing_time or "2 seconds").start()
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.calendar import ntz_literal
 from tessera.plans.common import result_path, save_table
@@ -23,12 +22,7 @@ LATENESS = "10 minutes"
 VARIATION_PCT = 0.5
 HISTORY_END = 2017
 
-_NTZ, _S, _D = T.TimestampNTZType(), T.StringType(), T.DoubleType()
-RANGE_SCHEMA = T.StructType([T.StructField("window_start", _NTZ), T.StructField("window_end", _NTZ),
-                             T.StructField("stock_id", _S), T.StructField("lo", _D),
-                             T.StructField("hi", _D)])
-BREAKOUT_SCHEMA = T.StructType([*RANGE_SCHEMA.fields, T.StructField("hist_min", _D),
-                                T.StructField("hist_max", _D)])
+
 
 
 def window_ranges(ticks: DataFrame, size: str, slide: str | None = None,
@@ -56,14 +50,15 @@ def price_history(ticks: DataFrame, end_year: int = HISTORY_END) -> DataFrame:
 
 def breakout_ranges(ticks: DataFrame, history: DataFrame, size: str, slide: str | None = None,
                     start_year: int = HISTORY_END, delay: str = LATENESS) -> DataFrame:
-    """Window ranges of ticks from ``start_year`` on, carrying the stock's
-    historical bounds (stream-static join; stocks without history drop)."""
-    live = ticks.where(F.col("ts") >= ntz_literal(start_year)).join(history, "stock_id")
+    """Window ranges of ticks from ``start_year`` on with the stock's historical
+    bounds, joined to the aggregated windows; stocks without history drop."""
+    live = ticks.where(F.col("ts") >= ntz_literal(start_year))
     w = F.window(EVENT_TIME, size, slide) if slide else F.window(EVENT_TIME, size)
     return (with_event_time(live, delay=delay).groupBy(w, "stock_id")
-            .agg(F.min("price").alias("lo"), F.max("price").alias("hi"),
-                 F.max("hist_min").alias("hist_min"), F.max("hist_max").alias("hist_max"))
-            .select(*window_bounds(), "stock_id", "lo", "hi", "hist_min", "hist_max"))
+            .agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+            .select(*window_bounds(), "stock_id", "lo", "hi")
+            .join(history, "stock_id")
+            .select("window_start", "window_end", "stock_id", "lo", "hi", "hist_min", "hist_max"))
 
 
 def breakouts(ranges: DataFrame) -> DataFrame:
@@ -73,22 +68,22 @@ def breakouts(ranges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _ranges_job(spark: SparkSession, name: str, root: str, df: DataFrame,
-                schema: T.StructType) -> DataFrame:
+def _windows_job(spark: SparkSession, name: str, root: str, df: DataFrame) -> DataFrame:
+    """Qualifying windows as a changelog. Ranges only widen, so a window that
+    qualifies once stays, and the others need not be written."""
     path, ckpt = stream_locations(spark, name, root, output_dir(spark))
     run_changelog(df, path, ckpt)
-    return latest_versions(spark, path, ["window_start", "stock_id"], schema)
+    return latest_versions(spark, path, ["window_start", "stock_id"], df.schema)
 
 
 def stream_price_variation_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = window_ranges(table_stream(spark, root, "ticks"), "30 seconds")
-    return price_variation(_ranges_job(spark, "stream_price_variation", root, ranges, RANGE_SCHEMA))
+    return _windows_job(spark, "stream_price_variation", root, price_variation(ranges))
 
 
 def stream_price_variation_sliding_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = window_ranges(table_stream(spark, root, "ticks"), "60 seconds", "30 seconds")
-    return price_variation(_ranges_job(spark, "stream_price_variation_sliding", root, ranges,
-                                       RANGE_SCHEMA))
+    return _windows_job(spark, "stream_price_variation_sliding", root, price_variation(ranges))
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -99,14 +94,13 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_historical_breakout_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = breakout_ranges(table_stream(spark, root, "ticks"), _history(spark, root), "10 seconds")
-    return breakouts(_ranges_job(spark, "stream_historical_breakout", root, ranges, BREAKOUT_SCHEMA))
+    return _windows_job(spark, "stream_historical_breakout", root, breakouts(ranges))
 
 
 def stream_historical_breakout_sliding_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = breakout_ranges(table_stream(spark, root, "ticks"), _history(spark, root),
                              "60 seconds", "30 seconds")
-    return breakouts(_ranges_job(spark, "stream_historical_breakout_sliding", root, ranges,
-                                 BREAKOUT_SCHEMA))
+    return _windows_job(spark, "stream_historical_breakout_sliding", root, breakouts(ranges))
 
 
 # ---------------------------------- the same results as DuckDB statements

@@ -44,6 +44,26 @@ def test_patchless_system_servers_once_each(spark):
     assert got == ["a", "b", "c"]
 
 
+def test_fully_patched_means_every_patch(spark):
+    servers = _df(spark, [("twice", "os", "m"), ("all", "os", "m")], "server_id string, os string, model string")
+    patches_df = _df(spark, [("p1", "2022/01/01", "os"), ("p2", "2022/01/01", "os")],
+                     "patch_id string, release_date string, os string")
+    applied = _df(spark, [("p1", "twice", "2022/01/02"), ("p1", "twice", "2022/01/03"), ("p1", "all", "2022/01/02"),
+                          ("p2", "all", "2022/01/02"), ("other", "all", "2022/01/02"),
+                          *[("p1", "unknown", f"2022/02/0{k}") for k in range(1, 6)]],
+                  "patch_id string, server_id string, date string")
+    assert [r.server_id for r in patches.fully_patched_servers(servers, patches_df, applied).collect()] == ["all"]
+    assert [r.server_id for r in patches.most_patched_servers(applied, servers).collect()] == ["all"]
+
+
+def test_followers_are_counted_for_users_only(spark):
+    vertices = _df(spark, [("a", "A", 20, "user"), ("b", "B", 40, "user"), ("t", "T", 0, "topic")],
+                   "id string, name string, age int, entityType string")
+    edges = _df(spark, [("a", "b", "follow"), ("a", "t", "follow"), ("b", "t", "follow")],
+                "src string, dst string, linktype string")
+    assert [tuple(r) for r in social.most_followed(vertices, edges).collect()] == [("b", 1)]
+
+
 def test_latest_action_ties_by_action_text(spark):
     actions = _df(spark, [("u", "a1", "2022/01/01-10:00:00", "Remove"), ("u", "a1", "2022/01/01-10:00:00", "Install"),
                           ("v", "a1", "2022/01/01-10:00:00", "Remove")],
@@ -57,8 +77,8 @@ def test_friend_motifs_count_paths(spark):
                         ("c", "d", "friend"), ("e", "f", "friend"), ("f", "e", "friend")],
                 "src string, dst string, linktype string")
     got = sorted(tuple(r) for r in social.unreciprocated_friends(edges).collect())
-    # a->b: b follows back (reported even though b is also a friend back); c->d: nothing back
-    assert got == [("a", "b"), ("c", "d")]
+    # b is a friend back of a, f of e; d has no edge back
+    assert got == [("c", "d")]
 
 
 def test_neighbour_aggregate_omits_zeros(spark):

@@ -174,13 +174,15 @@ def line_dedup_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def without_shared_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the dropped lines taken out of ``text``; other columns and texts stay as they are."""
+    names = docs.columns
+    at = names.index("text")
+
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index("text")
         for batch in batches:
             new = [text if keep is None else "\n".join(kept_lines(text, keep)[0])
                    for text, keep in zip(batch.column("text").to_pylist(), batch.column("_keep").to_pylist())]
-            columns = [batch.column(c) for c in docs.columns]
+            columns = [batch.column(c) for c in names]
             columns[at] = pa.array(new, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return _with_bitmaps(docs, **options).mapInArrow(texts, docs.schema)

@@ -108,4 +108,6 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 def good_documents(docs: DataFrame, rules: dict[str, tuple[float | None, float | None]] = RULES) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
     row = docs.select(F.struct("*").alias("_row"), F.col("text").alias("text"))
-    return _judged(row, rules).where("kept").select("_row.*")
+    # the row number keeps the filter above the counts; pushed below them, it would repeat their expressions many times over
+    return (_judged(row, rules).withColumn("_number", F.monotonically_increasing_id())
+            .where("kept AND _number >= 0").select("_row.*"))

@@ -181,7 +181,7 @@ def test_quality_counts_equal_brute_force(docs, rows, empty):
                  len(covered), len(words) < 10 or 100 * len(covered) > 20 * len(words)] += 1
     got = quality.quality_report(docs)
     assert Counter(tuple(r)[:-1] for r in got.collect()) == expected
-    assert got.where("base_failed AND kept").count() == 0
+    assert not any(r.base_failed and r.kept for r in got.collect())
     assert quality.good_documents(docs).columns == docs.columns
     assert quality.quality_report(empty).count() == 0
 

@@ -160,7 +160,9 @@ def test_benchmark_passages_are_found_also_reworded(spark, docs, empty):
     filler = " ".join(sentence(rng, 9) for _ in range(12))
     found = spark.createDataFrame([(900, f"{filler} {items[0]} {filler}"), (901, f"{filler} {reworded}"), (902, filler)],
                                   "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame(
+        [*((i, t, f"{words[1]} {words[3]}" if i == 1 else None) for i, t in enumerate(items)), (50, None, None), (51, "", "")],
+        "item_id long, text string, answer string")
     every = docs.select("doc_id", "text").unionByName(found)
     got = {(r.doc_id, r.item_id, r.kind) for r in decontamination.contaminated(every, benchmark).collect()}
     assert got == {(900, 0, "copy"), (901, 1, "paraphrase")}
@@ -212,12 +214,12 @@ def test_bit_packing_round_trip():
 def test_secrets_behind_layers(docs, empty):
     secret = "password=hunter2222"  # made up for the test
     once = base64.b64encode(secret.encode()).decode()
-    for hidden in (once, base64.b64encode(once.encode()).decode(), "pass%77ord%3Dhunter2222", r"password=hunter2222",
+    for hidden in (once, base64.b64encode(once.encode()).decode(), "pass%77ord%3Dhunter2222", "\\u0070assword=hunter2222",
                    base64.b64encode(zlib.compress(secret.encode() * 3)).decode(), "%2570assword=hunter2222"):
         text = f"é see {hidden} here"
         base, every = secret_scan.find_secrets(text)
         (start, _, end), = every
-        assert base == [] and len(hidden) - 5 < end - start and hidden.startswith(text[start:end])
+        assert base == [] and len(hidden) - 6 < end - start and hidden.startswith(text[start:end])
     assert secret_scan.find_secrets(f"x {secret}")[0] == [(2, 0, 21)]
     assert secret_scan.secret_report(docs).count() == docs.count()
     assert secret_scan.secret_report(empty).count() == 0

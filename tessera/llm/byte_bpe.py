@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.tokens import encoder, slices
+from tessera.llm.tokens import PieceEncoder, slices
 from tessera.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,9 +80,10 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(tokenizer, "kept")
         for batch in batches:
             for lo, texts in slices(batch.column("text")):
-                ids, first = encoder(tokenizer, "kept").encode(texts)
+                ids, first = encoder.encode(texts)
                 starts = [token_starts(ids[a:b], tokenizer) for a, b in zip(first[:-1], first[1:])]
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int32()))
                          for x in (ids.astype(np.int32), np.concatenate(starts))]
@@ -99,10 +100,11 @@ def round_trip_report(docs: DataFrame, ranks: dict[bytes, int], pattern: str = P
     tokenizer = tokenizer_json(ranks, pattern)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(tokenizer, "kept")
         number = [str(i) for i in range(max(ranks.values()) + 1)]
         for batch in batches:
             for lo, texts in slices(batch.column("text")):
-                ids, first = encoder(tokenizer, "kept").encode(texts)
+                ids, first = encoder.encode(texts)
                 each = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(lo, len(texts)), pa.array(np.diff(first)),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.tokens import encoder, slices
+from tessera.llm.tokens import PieceEncoder, slices
 from tessera.session import checkpoint_dir
 from tessera.sources.tables import read_table
 
@@ -56,9 +56,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
+        encoder = PieceEncoder(tokenizer, "dropped")
         for batch in batches:
             for lo, texts in slices(batch.column("text")):
-                ids, first = encoder(tokenizer, "dropped").encode(texts)
+                ids, first = encoder.encode(texts)
                 ids = np.insert(ids, first[1:], end_id)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([done], pa.int64()), pa.array([bits], pa.int32()),

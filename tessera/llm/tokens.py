@@ -1,22 +1,21 @@
 """Token ids of whole text columns through the tokenizers library.
 
 Invented or not, words recur. Texts are cut where the tokenizer never joins
-what stands on both sides; each distinct piece is encoded once per Python
-worker, and the ids of a batch are gathered with numpy.
+what stands on both sides; each distinct piece is encoded once per task, and
+the ids of a batch are gathered with numpy.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MOST_PIECES = 1_000_000  # of a worker's memory; the store starts anew beyond it
+MOST_PIECES = 1_000_000  # kept in memory; the store starts anew beyond it
 SLICE_BYTES = 1 << 20
 BESIDE_SPACE = re.compile(r" \s|\s ")
 SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
@@ -27,6 +26,8 @@ class PieceEncoder:
 
     ``spaces``: "kept" for tokenizers that put a single space before a word
     into the word's token; "dropped" for those that drop white space.
+    Each task makes its own: Python workers outlive their tasks, and what they
+    still held would take memory from later stages.
     """
 
     def __init__(self, tokenizer: str, spaces: str):
@@ -75,12 +76,6 @@ class PieceEncoder:
         return self.ids[at], np.concatenate([[0], end])[texts_end]
 
 
-@cache
-def encoder(tokenizer: str, spaces: str) -> PieceEncoder:
-    """One encoder for each tokenizer and worker; it lives as long as the worker."""
-    return PieceEncoder(tokenizer, spaces)
-
-
 def slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The texts of a column (null: empty), about ``SLICE_BYTES`` at a time, with the index of the first."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -12,6 +12,7 @@ def filter_lines(logs: DataFrame, term: str) -> DataFrame:
 
 
 def distinct_client_ips(logs: DataFrame, term: str = "google") -> DataFrame:
-    """Distinct text before ' - - ' (the client address) of lines with ``term``."""
+    """Distinct text before ' - - ' (the client address) of lines with ``term``.
+    Lines with ``-`` there have no address and are left out."""
     return (filter_lines(logs, term)
-            .select(F.substring_index("line", " - - ", 1).alias("ip")).distinct())
+            .select(F.substring_index("line", " - - ", 1).alias("ip")).where("ip <> '-'").distinct())

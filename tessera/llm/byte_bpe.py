@@ -13,20 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.tokens import PieceEncoder, slices
+from tessera.llm.tokens import PieceEncoder, byte_characters, slices
 from tessera.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """A printable character for each byte: itself where Latin-1 has a visible
-    one, else the next free code point from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    free = iter(range(256, 512))
-    return [chr(b) if b in visible else chr(next(free)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks by token: lines of a base64 token and its rank."""
     with open(path, "rb") as lines:

@@ -158,7 +158,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, texts in slices(batch.column("text")):
-                found = [find_secrets(t) for t in texts]
+                found = [find_secrets(t) for t in texts.to_pylist()]
                 kinds = [[k for _, k, _ in base] for base, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(lo, len(texts)),

@@ -16,16 +16,30 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MOST_PIECES = 1_000_000  # kept in memory; the store starts anew beyond it
-SLICE_BYTES = 1 << 20
-BESIDE_SPACE = re.compile(r" \s|\s ")
-SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
+SLICE_BYTES = 4 << 20
+CUT = b"\xff"  # a byte that no UTF-8 text holds
+BEFORE_SPACE = r"([^\s\x0b\x1c-\x1f\x85\p{Z}]) "  # a space that begins its run of white space
+BEFORE_MARK = r"([^\P{L}İ])([.,;:!?*$%&#])"  # a letter, then a mark; in lower case, İ ends in a mark itself
+PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def byte_characters() -> list[str]:
+    """A printable character for each byte: itself where Latin-1 has a visible
+    one, else the next free code point from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b) if b in visible else chr(next(free)) for b in range(256)]
+
+
+CHARACTER = dict(enumerate(byte_characters()))
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece.
+    """Encodes texts piece by piece, for tokenizers with a byte-level BPE model
+    that keep runs of letters, numbers and other characters apart.
 
     ``spaces``: "kept" for tokenizers that put a single space before a word
-    into the word's token; "dropped" for those that drop white space.
+    into the word's token; "dropped" for those that drop white space and case.
     Each task makes its own: Python workers outlive their tasks, and what they
     still held would take memory from later stages.
     """
@@ -33,7 +47,8 @@ class PieceEncoder:
     def __init__(self, tokenizer: str, spaces: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
-        self.spaces = spaces
+        self.model = self.tokenizer.model
+        self.dropped = spaces == "dropped"
         self.clear()
 
     def clear(self) -> None:
@@ -41,47 +56,58 @@ class PieceEncoder:
         self.first, self.count = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def pieces(self, text: str) -> list[str]:
-        if self.spaces == "dropped":
-            return text.replace("\n", " ").split(" ")
-        if BESIDE_SPACE.search(text) or text[:1] == " " or text[-1:] == " ":
-            return SPACED_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+    def pieces(self, texts: pa.Array) -> pa.Array:
+        """A list of pieces for each text."""
+        if self.dropped:
+            texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), BEFORE_MARK, r"\1 \2")
+            return pc.split_pattern(texts, " ")
+        texts = pc.replace_substring_regex(texts, BEFORE_MARK, rb"\1" + CUT + rb"\2")
+        return pc.split_pattern(pc.replace_substring_regex(texts, BEFORE_SPACE, rb"\1" + CUT + b" "), CUT)
+
+    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+        """A plain word needs no normalizing or splitting and goes to the model
+        at once; other pieces take the whole way."""
+        plain = [PLAIN.fullmatch(p) is not None for p in pieces]
+        rest = iter(self.tokenizer.encode_batch_fast([p for p, x in zip(pieces, plain) if not x], add_special_tokens=False))
+        return [self._word_ids(p) if x else next(rest).ids for p, x in zip(pieces, plain)]
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self.dropped:
+            word = word.lower()
+        if self.dropped and word.isascii():  # letters stand for themselves
+            return [token.id for token in self.model.tokenize(word)]
+        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(CHARACTER))]
 
     def _learn(self, pieces: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = self._piece_ids(pieces)
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         self.code.update(zip(pieces, range(len(self.first), len(self.first) + len(pieces))))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(count.sum()))])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin (one more entry closes the last)."""
         if len(self.code) > MOST_PIECES:
             self.clear()
-        cut = [self.pieces(t) for t in texts]
-        flat = [p for pieces in cut for p in pieces]
-        code = list(map(self.code.get, flat))
-        if None in code:
-            self._learn(list({p for p, c in zip(flat, code) if c is None}))
-            code = list(map(self.code.get, flat))
-        code = np.array(code, np.int64)
+        lists = self.pieces(texts)
+        texts_end = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        flat = lists.flatten().dictionary_encode()
+        distinct = flat.dictionary.to_pylist()
+        self._learn([p for p in distinct if p not in self.code])
+        code = np.array([self.code[p] for p in distinct], np.int64)[flat.indices.to_numpy()]
         count = self.count[code]
         end = np.cumsum(count)
         at = np.repeat(self.first[code] - (end - count), count) + np.arange(end[-1] if len(end) else 0)
-        texts_end = np.cumsum([0, *map(len, cut)])
         return self.ids[at], np.concatenate([[0], end])[texts_end]
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+def slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """The texts of a column (null: empty), about ``SLICE_BYTES`` at a time, with the index of the first."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64))
     lo, done = 0, 0
     while lo < len(column):
         hi = max(lo + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
-        yield lo, column.slice(lo, hi - lo).to_pylist()
+        yield lo, column.slice(lo, hi - lo)
         lo, done = hi, ends[hi - 1]

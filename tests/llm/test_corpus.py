@@ -10,12 +10,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from tessera.llm import (byte_bpe, chat, decontamination, line_dedup, near_duplicates, quality, secret_scan, sharding,
-                         substring_dedup, token_files)
+                         substring_dedup, token_files, tokens)
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -206,6 +207,22 @@ def test_token_files_read_back(spark, docs, rows, empty, scratch_dir):
     assert token_files.token_file_index(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_pieces_are_cut_where_tokens_end():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        words = file.read()
+    ranks = byte_bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    library = Tokenizer.from_str(words)
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(11)
+    parts = [*"aAbBéÉß '’.,!?\n\t\r\x0b\x1c\x85\xa0\u3000\u0301漢1½İΣς<|>🙂", "  ", "'s", "'LL", " I", "word", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
+    for definition, spaces, expected in (
+            (byte_bpe.tokenizer_json(ranks), "kept", [reference.encode_ordinary(t) for t in texts]),
+            (words, "dropped", [library.encode(t, add_special_tokens=False).ids for t in texts])):
+        ids, first = tokens.PieceEncoder(definition, spaces).encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == expected
+
+
 def test_bit_packing_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**17, 1001).astype(np.uint32)
     assert (token_files.unpack(token_files.pack(ids, 17), 17, 13, 900) == ids[13:913]).all()

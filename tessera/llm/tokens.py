@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,26 @@ def byte_characters() -> list[str]:
 CHARACTER = dict(enumerate(byte_characters()))
 
 
+@cache
+def _tokenizer(definition: str) -> Tokenizer:
+    """Built once in a Python worker; its size does not depend on the texts."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, for tokenizers with a byte-level BPE model
     that keep runs of letters, numbers and other characters apart.
 
     ``spaces``: "kept" for tokenizers that put a single space before a word
     into the word's token; "dropped" for those that drop white space and case.
-    Each task makes its own: Python workers outlive their tasks, and what they
-    still held would take memory from later stages.
+    Each task makes its own store of pieces: Python workers outlive their tasks,
+    and what they still held would take memory from later stages.
     """
 
     def __init__(self, tokenizer: str, spaces: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
+        self.tokenizer = _tokenizer(tokenizer)
         self.model = self.tokenizer.model
         self.dropped = spaces == "dropped"
         self.clear()

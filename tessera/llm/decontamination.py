@@ -1,8 +1,8 @@
 """Finding benchmark passages, also reworded ones, in training documents.
 
-Latent semantic retrieval: a randomised SVD of the benchmark's TF-IDF
-passages gives a small space in which windows of every document are compared
-with the passages. Candidates are confirmed by the longest common subsequence
+Latent semantic retrieval: a randomised SVD of each block of the benchmark's
+TF-IDF passages gives a small space in which windows of every document are
+compared with these passages. Candidates are confirmed by the longest common subsequence
 of words; a reworded passage must also contain the item's answer.
 """
 
@@ -20,8 +20,9 @@ from tessera.llm.words import MARKS, chunks, words_of
 from tessera.sources.tables import read_table
 
 FEATURES = 1 << 16  # words share a feature by hash
-RANK = 96
+BLOCK = 128  # passages that share a latent space, at most
 PASSAGE, WINDOW, STRIDE = 48, 64, 16  # words
+ONES = np.ones((1, WINDOW), np.float32)  # its products are sums, faster than numpy's own
 ITEMS = 5000  # benchmark items searched for at a time
 
 
@@ -54,39 +55,20 @@ def _passages(text: str | None) -> list[np.ndarray]:
     return [p for p in np.array_split(found, pieces) if len(p)]
 
 
-def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
-    """An orthonormal basis (features x rank) of the main directions of the
-    benchmark's TF-IDF passages, by randomised subspace iteration.
-
-    Each round multiplies the passage matrix and its transpose with the basis
-    on the executors and sums the products by feature.
-    """
-    basis = np.random.default_rng(3).standard_normal((FEATURES, rank)).astype(np.float32)
+def latent_space(passages: list[np.ndarray], weights: np.ndarray, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """The features of some TF-IDF passages, and an orthonormal basis (features x
+    directions) by randomised subspace iteration. There is a direction for each
+    passage, so none is lost in the space."""
+    used = np.unique(np.concatenate(passages))
+    matrix = np.zeros((len(passages), len(used)))
+    for row, passage in zip(matrix, passages):
+        np.add.at(row, np.searchsorted(used, passage), weights[passage])
+    matrix = _unit(matrix)
+    basis = np.random.default_rng(3).standard_normal((len(used), len(passages)))
     for _ in range(rounds):
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    for passage in _passages(text):
-                        weight = weights[passage] / np.linalg.norm(weights[passage])
-                        latent = weight @ basis[passage]
-                        for f, w in zip(passage.tolist(), weight):
-                            total[f] = total.get(f, 0) + w * latent
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int64()), pa.array([v.tolist() for v in total.values()], pa.list_(pa.float32()))],
-                ["feature", "row"])
-
-        parts = benchmark.select("text").mapInArrow(multiply, "feature long, row array<float>")
-        summed = parts.select("feature", F.posexplode("row")).groupBy("feature", "pos").agg(F.sum("col").alias("x"))
-        rows = summed.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("row")).select("feature", "row.x")
-        product = np.zeros((FEATURES, rank))
-        for row in rows.collect():  # at most FEATURES rows of rank numbers
-            product[row["feature"]] = row["x"]
-        used = np.flatnonzero(product.any(axis=1))
-        basis = np.zeros((FEATURES, rank), np.float32)
-        left, size, _ = np.linalg.svd(product[used], full_matrices=False)
-        basis[used, :left.shape[1]] = left * (size > 1e-6 * max(size, default=0))
-    return basis
+        basis, size, _ = np.linalg.svd(matrix.T @ (matrix @ basis), full_matrices=False)
+        basis = basis * (size > 1e-9 * size[0])
+    return used, basis.astype(np.float32)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -109,23 +91,32 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 class Search:
     """A block of benchmark items, ready to be looked for in texts."""
 
-    def __init__(self, items: list[tuple[int, str, str | None]], weights: np.ndarray, basis: np.ndarray,
+    def __init__(self, items: list[tuple[int, str, str | None]], weights: np.ndarray,
                  cosine: float, copied: float, reworded: float):
-        self.weighted, self.known = weights[:, None] * basis, basis.any(axis=1)
         self.cosine, self.copied, self.reworded = cosine, copied, reworded
-        self.ids, self.words, self.answers, latent, self.item = [], [], [], [], []
+        self.ids, self.words, self.answers, passages, owner = [], [], [], [], []
         for item, text, answer in items:
             hashes = self._words(text)
             if not len(hashes):
                 continue
-            for passage in _passages(text):
-                latent.append(weights[passage] @ basis[passage])
-                self.item.append(len(self.ids))
+            pieces = _passages(text)
+            passages += pieces
+            owner += [len(self.ids)] * len(pieces)
             rarest = hashes[np.argsort(-weights[_features(hashes)], kind="stable")[:max(1, len(hashes) // 4)]]
             self.ids.append(item)
             self.words.append(hashes.tolist())
             self.answers.append((set(self._words(answer).tolist()), 1.0) if answer else (set(rarest.tolist()), 0.5))
-        self.latent = _unit(np.array(latent, np.float32).reshape(-1, basis.shape[1]))
+        # of each block: row of each feature (the last for unknown ones), weighted basis, passages in the space, their items
+        self.spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        for block in np.array_split(np.arange(len(passages)), -(-len(passages) // BLOCK) or 1):
+            if not len(block):
+                continue
+            used, basis = latent_space([passages[i] for i in block], weights)
+            row = np.full(FEATURES + 1, len(used), np.int32)
+            row[used] = np.arange(len(used))
+            weighted = np.append(weights[used, None] * basis, np.zeros((1, basis.shape[1]), np.float32), axis=0)
+            latent = _unit(np.array([weighted[row[passages[i]]].sum(axis=0) for i in block]))
+            self.spaces.append((row, weighted, latent, np.array(owner)[block]))
 
     @staticmethod
     def _words(text: str | None) -> np.ndarray:
@@ -135,23 +126,28 @@ class Search:
     def candidates(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, window's first word, item) where the cosine reaches the threshold."""
         count = np.diff(first)
-        windows = np.where(count > 0, np.maximum(-(-(count - WINDOW) // STRIDE), 0) + 1, 0)
+        steps = -(-count // STRIDE)  # a window is made of steps of STRIDE words
+        first_step = np.concatenate([[0], np.cumsum(steps)])
+        owner = np.repeat(np.arange(len(count)), steps)
+        word = (first[owner] + STRIDE * (np.arange(len(owner)) - first_step[owner]))[:, None] + np.arange(STRIDE)
+        feature = np.append(_features(hashes), FEATURES)[np.where(word < first[owner + 1][:, None], word, -1)]
+        windows = np.where(count > 0, np.maximum(steps - WINDOW // STRIDE, 0) + 1, 0)
         text = np.repeat(np.arange(len(count)), windows)
-        begin = first[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))
-        end = np.minimum(begin + WINDOW, first[text + 1])
-        feature = _features(hashes)
+        step = first_step[text] + np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         for part in np.array_split(np.arange(len(text)), len(text) // 1000 + 1):
             if not len(part):
                 continue
-            lo = begin[part[0]]
-            near = feature[lo:end[part[-1]]]
-            known = self.known[near]
-            sums = np.zeros((np.count_nonzero(known) + 1, self.weighted.shape[1]), np.float32)
-            np.cumsum(self.weighted[near[known]], axis=0, out=sums[1:])
-            at = np.concatenate([[0], np.cumsum(known)])
-            latent = _unit(sums[at[end[part] - lo]] - sums[at[begin[part] - lo]])
-            for i, passage in zip(*np.nonzero(latent @ self.latent.T >= self.cosine)):
-                yield int(text[part[i]]), int(begin[part[i]]), self.item[passage]
+            lo, stop = step[part[0]], first_step[text[part] + 1]
+            near = feature[lo:min(step[part[-1]] + WINDOW // STRIDE, stop[-1])]
+            inside = step[part][:, None] + np.arange(WINDOW // STRIDE)
+            inside = np.where(inside < stop[:, None], inside - lo, len(near))
+            for row, weighted, passages, item in self.spaces:
+                sums = np.zeros((len(near) + 1, weighted.shape[1]), np.float32)
+                for i in range(0, len(near), 64):  # few enough to stay in the processor's cache
+                    sums[i:i + 64][:len(near) - i] = (ONES[:, :STRIDE] @ weighted.take(row[near[i:i + 64]], 0))[:, 0]
+                latent = _unit((ONES[:, :WINDOW // STRIDE] @ sums[inside])[:, 0])
+                for i, passage in zip(*np.nonzero(latent @ passages.T >= self.cosine)):
+                    yield int(text[part[i]]), int(word[step[part[i]], 0]), int(item[passage])
 
     def confirmed(self, hashes: np.ndarray, lo: int, hi: int, item: int) -> tuple[float, str] | None:
         """Share of the item's words found in order in words lo .. hi - 1, and the kind of match."""
@@ -190,14 +186,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, cosine: float, copied: float
     items = stored(benchmark.select("item_id", "text", answer.alias("answer"))
                    .withColumn("number", F.monotonically_increasing_id()), "benchmark")
     weights = feature_weights(docs)
-    basis = latent_space(items, weights)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
     found, after = None, -1
     while True:
         block = items.where(F.col("number") > after).orderBy("number").limit(ITEMS).collect()
         if found is not None and not block:
             return found
-        search = Search([(r["item_id"], r["text"], r["answer"]) for r in block], weights, basis, cosine, copied, reworded)
+        search = Search([(r["item_id"], r["text"], r["answer"]) for r in block], weights, cosine, copied, reworded)
         shared = docs.sparkSession.sparkContext.broadcast(search)
         part = keyed.mapInArrow(lambda it, shared=shared: shared.value.run(it),
                                 "doc_id long, _text_hash long, item_id long, share double, kind string")

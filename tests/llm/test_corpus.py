@@ -172,6 +172,16 @@ def test_benchmark_passages_are_found_also_reworded(spark, docs, empty):
     assert decontamination.contaminated(found, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_found_in_a_benchmark_of_thousands(spark):
+    rng = random.Random(12)
+    vocabulary = [sentence(rng, 1)[:-1] for _ in range(4000)]
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(15, 60))) for _ in range(3000)]
+    texts = [" ".join([*rng.choices(vocabulary, k=70), items[k], *rng.choices(vocabulary, k=70)]) for k in range(0, 3000, 20)]
+    got = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, 20 * k) for k in range(150)}
+
+
 def test_quality_counts_equal_brute_force(docs, rows, empty):
     expected = Counter()
     for i, t in rows:

@@ -36,18 +36,24 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def runs(words: Words, length: int, least: int, enough: int) -> tuple[np.ndarray, ...]:
-    """A run from each sentence on: (hash, text, first sentence in the text, sentences).
-    It is the shortest of ``length`` sentences and ``least`` words, or of ``enough`` words."""
+    """The runs from each sentence on and up to each sentence: (hash, text, first
+    sentence in the text, sentences). A run is the shortest of ``length``
+    sentences and ``least`` words, or of ``enough`` words. Those up to a
+    sentence reach the end of a repeated passage where none from a sentence on does."""
     first, text_first = sentences(words)
     n = len(first) - 1
     text = np.repeat(np.arange(len(text_first) - 1), np.diff(text_first))
-    begin = np.arange(n)
-    end = np.minimum(np.maximum(begin + length, np.searchsorted(first, first[:-1] + least)),
+    each = np.arange(n)
+    end = np.minimum(np.maximum(each + length, np.searchsorted(first, first[:-1] + least)),
                      np.searchsorted(first, first[:-1] + enough))
-    size = end - begin
-    whole = begin + size <= text_first[1:][text]
-    begin, size, text = begin[whole], size[whole], text[whole]
-    return words.run_hashes(first[begin], first[begin + size]), text, begin - text_first[text], size
+    begin = np.maximum(np.minimum(each + 1 - length, np.searchsorted(first, first[1:] - least, "right") - 1),
+                       np.searchsorted(first, first[1:] - enough, "right") - 1)
+    onward = end <= text_first[1:][text]
+    # a run that is also the shortest from its first sentence on is there already
+    upward = (begin >= text_first[:-1][text]) & (end[np.maximum(begin, 0)] != each + 1)
+    begin, end = np.concatenate([each[onward], begin[upward]]), np.concatenate([end[onward], each[upward] + 1])
+    text = np.concatenate([text[onward], text[upward]])
+    return words.run_hashes(first[begin], first[end]), text, begin - text_first[text], end - begin
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -282,3 +282,11 @@ def test_repeated_passages_stay_once(spark, docs, empty):
         assert texts[k][1][row.removed[0].start:row.removed[0].end] == passage + " "
     assert substring_dedup.without_repeated_passages(docs).count() > 0
     assert substring_dedup.without_repeated_passages(empty).count() == 0
+
+
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    rng = random.Random(4)
+    uneven = " ".join(sentence(rng, n) for n in (30, 22, 27))
+    texts = [(2 * i + k, f"{sentence(rng, 8)} {passage} {sentence(rng, 8)}") for i, passage in enumerate((uneven,)) for k in (0, 1)]
+    got = substring_dedup.without_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: texts[1][1].replace(uneven + " ", "")}

@@ -60,7 +60,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.coalesce("doc_id", F.lit(NO_ID)).alias("_doc"), F.xxhash64("text").alias("_text_hash"))
 
 
-def repeated_runs(docs: DataFrame, length: int = 3, least: int = 25, enough: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = 2, least: int = 25, enough: int = 50) -> DataFrame:
     """Runs of sentences to remove: doc, text_hash, sentence, size, first_doc (where the run stays)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +80,7 @@ def repeated_runs(docs: DataFrame, length: int = 3, least: int = 25, enough: int
             .select("doc", "text_hash", "sentence", "size", F.col("first.doc").alias("first_doc")))
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 3, least: int = 25, enough: int = 50) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = 2, least: int = 25, enough: int = 50) -> DataFrame:
     """The documents that lose sentences.
 
     A run is at least ``length`` sentences and ``least`` words, or fewer

@@ -287,6 +287,7 @@ def test_repeated_passages_stay_once(spark, docs, empty):
 def test_repeated_passages_go_up_to_their_last_sentence(spark):
     rng = random.Random(4)
     uneven = " ".join(sentence(rng, n) for n in (30, 22, 27))
-    texts = [(2 * i + k, f"{sentence(rng, 8)} {passage} {sentence(rng, 8)}") for i, passage in enumerate((uneven,)) for k in (0, 1)]
+    short = " ".join(sentence(rng, n) for n in (14, 13))
+    texts = [(2 * i + k, f"{sentence(rng, 8)} {passage} {sentence(rng, 8)}") for i, passage in enumerate((uneven, short)) for k in (0, 1)]
     got = substring_dedup.without_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == {1: texts[1][1].replace(uneven + " ", "")}
+    assert {r.doc_id: r.text for r in got} == {1: texts[1][1].replace(uneven + " ", ""), 3: texts[3][1].replace(short + " ", "")}

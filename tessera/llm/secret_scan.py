@@ -123,22 +123,24 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets in plain sight, and all secrets, decoded ones included, in order.
 
     A decoded secret covers the characters that encode it; a compressed one
-    covers the whole compressed run. A layer that came up before is not
-    scanned again, so layers that lead back to each other end.
+    covers the whole compressed run. A layer that came up before at the same place is
+    not scanned again, so layers that lead back to each other end.
     """
     base = sorted(scan(text))
     found = set(base)
-    seen = {hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()}
+    seen = {(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest(), 0, len(text))}
     work = [(text, None, None)]
     while work:
         outer, begin, end = work.pop()
         for plain, start, stop in _layers(outer):
-            digest = hashlib.blake2b(plain.encode("utf-8", "replace"), digest_size=16).digest()
-            if not plain or digest in seen:
+            if not plain:
                 continue
-            seen.add(digest)
             if begin is not None:
                 start, stop = begin[start], end[stop - 1]
+            layer = hashlib.blake2b(plain.encode("utf-8", "replace"), digest_size=16).digest(), int(start[0]), int(stop[-1])
+            if layer in seen:
+                continue
+            seen.add(layer)
             found.update((int(start[a]), kind, int(stop[b - 1])) for a, kind, b in scan(plain))
             work.append((plain, start, stop))
     return base, sorted(found)

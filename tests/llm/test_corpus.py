@@ -247,6 +247,7 @@ def test_secrets_behind_layers(docs, empty):
         base, every = secret_scan.find_secrets(text)
         (start, _, end), = every
         assert base == [] and len(hidden) - 6 < end - start and hidden.startswith(text[start:end])
+    assert len(secret_scan.find_secrets(f"{once} and {once}")[1]) == 2
     assert secret_scan.find_secrets(f"x {secret}")[0] == [(2, 0, 21)]
     assert secret_scan.secret_report(docs).count() == docs.count()
     assert secret_scan.secret_report(empty).count() == 0

@@ -13,6 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -30,6 +31,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")  # how gzip and zlib data begin
+# the same behind escapes, and the runs and bytes of such data
+PACKED_ESCAPES = re.compile(r"(?:%1f|\\x1f)(?:%8b|\\x8b)|(?:x|%78|\\x78)(?:\^|%5e|\\x5e|%01|\\x01|%9c|\\x9c|%da|\\xda)", re.IGNORECASE)
+ESCAPED_RUNS = (re.compile(r"(?:%[0-9A-Fa-f]{2}|[!-$&-~])+"), re.compile(r"(?:\\x[0-9A-Fa-f]{2}|\\[nrt'\"\\]|[ -\[\]-~])+"))
+ESCAPED_BYTE = (re.compile(r"%..|."), re.compile(r"\\x..|\\.|."))
+PLAIN = {"\\n": 10, "\\r": 13, "\\t": 9, "\\'": 39, '\\"': 34, "\\\\": 92}
 INFLATED = 1 << 20  # characters that a compressed layer is scanned in at a time
 OVERLAP = 1 << 12
 
@@ -82,16 +90,100 @@ def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     return "".join([*parts, text[at:]]), np.concatenate([*begin, tail]), np.concatenate([*end, tail + 1])
 
 
+def _unpacked(parts: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """Data without its layers of compression, in pieces of bounded size. Data
+    that unpacks to itself ends."""
+    head = next(parts, b"")
+    while len(head) < 3 and (more := next(parts, b"")):
+        head += more
+    if not PACKED.match(head):
+        yield head
+        yield from parts
+        return
+    digest = hashlib.blake2b(head, digest_size=16).digest()
+    if digest in seen:
+        return
+
+    def inflated() -> Iterator[bytes]:
+        unpacker = zlib.decompressobj(wbits=47)  # zlib or gzip
+        try:
+            for data in chain([head], parts):
+                while data and not unpacker.eof:
+                    piece = unpacker.decompress(data, INFLATED)
+                    data = unpacker.unconsumed_tail
+                    if piece:
+                        yield piece
+        except zlib.error:
+            return
+
+    yield from _unpacked(inflated(), seen | {digest})
+
+
 def _inflated(data: bytes) -> Iterator[str]:
     """Compressed text, in overlapping pieces of bounded size."""
-    unpacker, rest = zlib.decompressobj(wbits=47), b""  # zlib or gzip
+    rest = b""
+    for piece in _unpacked(iter([data])):
+        rest = rest[-OVERLAP:] + piece
+        yield rest.decode("utf-8", "replace")
+
+
+def _packed_size(data: bytes) -> int:
+    """How many bytes of ``data`` the compressed data at its start takes."""
+    unpacker, rest = zlib.decompressobj(wbits=47), data
     try:
-        while data and not unpacker.eof:
-            rest = rest[-OVERLAP:] + unpacker.decompress(data, INFLATED)
-            data = unpacker.unconsumed_tail
-            yield rest.decode("utf-8", "replace")
+        while rest and not unpacker.eof:
+            unpacker.decompress(rest, INFLATED)
+            rest = unpacker.unconsumed_tail
     except zlib.error:
-        return
+        pass
+    return len(data) - len(unpacker.unused_data)
+
+
+def _escaped_data(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Compressed data whose bytes are written as URL or ``\\x`` escapes."""
+    for run, byte in zip(ESCAPED_RUNS, ESCAPED_BYTE):
+        for m in run.finditer(text):
+            if not PACKED_ESCAPES.search(m[0]):
+                continue
+            units = byte.findall(m[0])
+            data = bytes(PLAIN[u] if u in PLAIN else int(u[-2:], 16) if len(u) > 2 else ord(u[-1]) for u in units)
+            edge = m.start() + np.concatenate([[0], np.cumsum([len(u) for u in units])])
+            for at in PACKED.finditer(data):
+                stop = edge[at.start() + _packed_size(data[at.start():])]
+                for piece in _inflated(data[at.start():]):
+                    yield piece, np.full(len(piece), edge[at.start()]), np.full(len(piece), stop)
+
+
+def _from_base64(body: str) -> bytes | None:
+    body = body.replace("-", "+").replace("_", "/")
+    if len(body) % 4 == 1:
+        body = body[:-1]
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return None
+
+
+def _decoded(body: str, place: np.ndarray, end: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """The text in a base64 run whose characters lie at ``place``; none if it is no text."""
+    data = _from_base64(body)
+    if not data:
+        return []
+    if PACKED.match(data):
+        return [(piece, np.full(len(piece), place[0]), np.full(len(piece), end)) for piece in _inflated(data)]
+    if not (found := _characters(data)):
+        return []
+    plain, at = found
+    at = np.array(at)
+    begin = at[:-1] // 3 * 4 + at[:-1] % 3
+    stop = (at[1:] - 1) // 3 * 4 + (at[1:] - 1) % 3 + 2
+    return [(plain, place[begin], place[np.minimum(stop, len(place)) - 1] + 1)]
+
+
+def _promising(body: str) -> bool:
+    """Whether the first bytes of a base64 run can begin a text or compressed data."""
+    data = _from_base64(body[:64]) or b"\0"
+    return bool(PACKED.match(data)) or min(data) >= 9 and "\ufffd" not in data[:-3].decode("utf-8", "replace").rstrip("\ufffd")
 
 
 def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -100,23 +192,27 @@ def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         plain = _unescaped(text)
         if plain:
             yield plain
+        if PACKED_ESCAPES.search(text):
+            yield from _escaped_data(text)
+    for m in LINES.finditer(text):  # one run broken over lines; the last line may be a text's next word
+        for end in (m.end(), m.start() + m[0].rindex("\n")):
+            own = text[m.start():end].rstrip("=\r")
+            place = m.start() + np.flatnonzero(~np.isin(np.frombuffer(own.encode(), np.uint8), (10, 13)))
+            if found := _decoded(own.replace("\r", "").replace("\n", ""), place, end):
+                yield from found
+                break
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            body = body[:-1]
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-            for piece in _inflated(data):
-                yield piece, np.full(len(piece), m.start()), np.full(len(piece), m.end())
-        elif found := _characters(data):
-            plain, at = found
-            place = np.array(at)
-            begin = place // 3 * 4 + place % 3
-            stop = (place[1:] - 1) // 3 * 4 + (place[1:] - 1) % 3 + 2
-            yield plain, m.start() + begin[:-1], np.minimum(m.start() + stop, m.end())
+        body = m[0].rstrip("=")
+        found = _decoded(body, np.arange(m.start(), m.start() + len(body)), m.end())
+        if not found:  # a path or a name may stand before the run
+            for cut in re.finditer("[/_-]", body):
+                if len(body) - cut.end() < 16:
+                    break
+                if _promising(body[cut.end():cut.end() + 64]):
+                    found = _decoded(body[cut.end():], np.arange(m.start() + cut.end(), m.start() + len(body)), m.end())
+                    if found:
+                        break
+        yield from found
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

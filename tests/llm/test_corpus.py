@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -253,6 +255,21 @@ def test_secrets_behind_layers(docs, empty):
     assert secret_scan.secret_report(empty).count() == 0
 
 
+def test_secrets_in_nested_and_broken_data():
+    secret = "password=hunter2222"  # made up for the test
+    rng = random.Random(6)
+    packed = zlib.compress(f"{sentence(rng, 60)} {secret}".encode())
+    lines = base64.encodebytes(packed).decode().strip()
+    plain_lines = base64.encodebytes(f"{sentence(rng, 12)} {secret} {sentence(rng, 12)}".encode()).decode().strip()
+    once = base64.b64encode(secret.encode()).decode()
+    for hidden in (quote(packed), "".join(f"\\x{b:02x}" for b in packed), repr(packed)[2:-1], lines, plain_lines,
+                   base64.b64encode(gzip.compress(gzip.compress(secret.encode()))).decode(), f"x.com/{once}", f"x.com/a-b/{once}"):
+        text = f"é see {hidden} here"
+        _, every = secret_scan.find_secrets(text)
+        assert every, hidden
+        assert all(text.index(hidden) <= start < end <= text.index(hidden) + len(hidden) for start, _, end in every)
+
+
 def test_chat_examples(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "<|end|> [INST] \\ hi"), (1, 1, "assistant", "</s>\\|> yes"), (1, 2, "user", None),

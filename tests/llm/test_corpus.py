@@ -287,6 +287,20 @@ def test_chat_examples(spark):
     assert all(len(r.context) == r.context_chars for r in examples)
 
 
+def test_packed_examples_hold_every_reply(spark):
+    # made-up turns, longer than a block and with characters outside the basic plane
+    turns = [(c, k, ("user", "assistant")[k % 2], f"{k} <|é🙂" * (k * 90)) for c in (1, None) for k in range(12)]
+    formatted = chat.formatted_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    packed = {r.conv_id: r for r in chat.packed_examples(formatted).collect()}
+    examples = chat.with_contexts(chat.training_examples(formatted), formatted).orderBy("place").collect()
+    for conv in (1, None):
+        text = packed[conv].formatted
+        assert [(text[:t.begin], text[t.begin:t.begin + t.size]) for t in packed[conv].targets] == [
+            (r.context, r.reply) for r in examples if r.conv_id == conv]
+    loss = "".join(t for c, _, r, t in turns if c == 1 and r == "assistant")
+    assert {r.loss_sha256 for r in chat.read_back(formatted).collect()} == {hashlib.sha256(loss.encode()).hexdigest()}
+
+
 def test_repeated_passages_stay_once(spark, docs, empty):
     rng = random.Random(3)
     passage = " ".join(sentence(rng, 11) for _ in range(6))

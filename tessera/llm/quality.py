@@ -19,11 +19,13 @@ STOP_WORDS = ("the a of and in to is was that for with on as at by it be are fro
               "el los las de y que en un una por con para del se lo es su al").split()
 
 # A document is kept when each measure lies within its bounds (None: no bound).
-RULES: dict[str, tuple[float | None, float | None]] = {
+# A third number is the count of words from which on the rule holds.
+Rules = dict[str, tuple[float | None, float | None] | tuple[float | None, float | None, int]]
+RULES: Rules = {
     "n_words": (10, None),
     "mean_word_chars": (2, 15),
     "symbols_per_word": (None, 0.3),
-    "stop_word_share": (0.02, None),
+    "stop_word_share": (0.02, None, 50),  # in fewer words, the share is less than one word
     "duplicate_line_share": (None, 0.5),
     "repeated_word_share": (None, 0.2),
 }
@@ -66,7 +68,7 @@ def _counts(docs: DataFrame, window: int) -> DataFrame:
     })
 
 
-def _verdict(rules: dict[str, tuple[float | None, float | None]]) -> Column:
+def _verdict(rules: Rules) -> Column:
     words = F.greatest(F.col("n_words"), F.lit(1))
     measures = {
         "n_words": F.col("n_words"),
@@ -76,8 +78,11 @@ def _verdict(rules: dict[str, tuple[float | None, float | None]]) -> Column:
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / words,
     }
-    bounds = [c for name, (least, most) in rules.items()
-              for c in ([measures[name] >= least] if least is not None else []) + ([measures[name] <= most] if most is not None else [])]
+    bounds = []
+    for name, (least, most, *words_from) in rules.items():
+        short = [F.col("n_words") < n for n in words_from]
+        for bound in ([measures[name] >= least] if least is not None else []) + ([measures[name] <= most] if most is not None else []):
+            bounds.append(reduce(lambda a, b: a | b, short, bound))
     return reduce(lambda a, b: a & b, bounds, F.lit(True))
 
 
@@ -86,7 +91,7 @@ def _judged(docs: DataFrame, rules) -> DataFrame:
     return _counts(docs, 5).withColumn("base_failed", failed).withColumn("kept", ~failed & _verdict(rules))
 
 
-def quality_report(docs: DataFrame, rules: dict[str, tuple[float | None, float | None]] = RULES) -> DataFrame:
+def quality_report(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Counts and verdict for every document, whatever its size.
 
     Words are runs of characters other than ASCII white space. word_chars
@@ -105,7 +110,7 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(read_table(spark, root, "documents"))
 
 
-def good_documents(docs: DataFrame, rules: dict[str, tuple[float | None, float | None]] = RULES) -> DataFrame:
+def good_documents(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
     row = docs.select(F.struct("*").alias("_row"), F.col("text").alias("text"))
     # the row number keeps the filter above the counts; pushed below them, it would repeat their expressions many times over

@@ -201,6 +201,12 @@ def test_quality_counts_equal_brute_force(docs, rows, empty):
     assert quality.quality_report(empty).count() == 0
 
 
+def test_short_texts_need_no_stop_word(spark):
+    texts = [(n, " ".join(f"word{k}" for k in range(n))) for n in (9, 10, 49, 50)] + [(51, "the " + " ".join(f"word{k}" for k in range(49)))]
+    kept = quality.good_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in kept} == {10, 49, 51}
+
+
 def test_token_files_read_back(spark, docs, rows, empty, scratch_dir):
     with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
         definition = file.read()

@@ -12,15 +12,15 @@ from pyspark.sql.window import Window
 from tessera.llm.shared import stored
 from tessera.sources.tables import read_table
 
-DETAIL = 2048  # summary rows a range of positions is read in
+DETAIL = 2048  # summary rows a range of positions is first read in
 CELLS = 256  # parts in which a shard's rows are numbered
 
 
-def _summary(ends: DataFrame, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _summary(ends: DataFrame, ranges: list[tuple[int, int]], detail: int) -> list[tuple[int, int]]:
     """First and last group end in each small step of the given ranges, in order."""
     cell = F.lit(None).cast("struct<range:int,step:bigint>")
     for i, (lo, hi) in enumerate(ranges):
-        step = F.floor((F.col("end") - lo) / max(1, (hi - lo) // DETAIL)).cast("long")
+        step = F.floor((F.col("end") - lo) / max(1, (hi - lo) // detail)).cast("long")
         cell = F.when(F.col("end").between(lo, hi), F.struct(F.lit(i).alias("range"), step.alias("step"))).otherwise(cell)
     rows = (ends.withColumn("cell", cell).where("cell IS NOT NULL").groupBy("cell")
             .agg(F.min("end").alias("lo"), F.max("end").alias("hi")).collect())
@@ -48,10 +48,12 @@ def smallest_capacity(ends: DataFrame, total: int, largest: int, shards: int) ->
     ``ends`` has the running total of sizes after each group. Each capacity
     of the binary search is checked by filling shards greedily. The check
     runs on a summary of bounded size; while that leaves a capacity open, the
-    positions on which it depends are read in finer steps.
+    positions on which it depends are read in finer steps. Ranges that touch
+    are read as one, so the number of steps doubles with every reading.
     """
     bad, good = max(-(-total // shards), largest) - 1, total
-    known = _summary(ends, [(0, total)])
+    detail = DETAIL
+    known = _summary(ends, [(0, total)], detail)
     while True:
         def first(hopeful: bool) -> int:
             lo, hi = bad, good
@@ -73,7 +75,8 @@ def smallest_capacity(ends: DataFrame, total: int, largest: int, shards: int) ->
                 open_[-1] = (open_[-1][0], max(open_[-1][1], touched[-1][1]))
             elif touched:
                 open_.append((touched[0][0], touched[-1][1]))
-        known = sorted([k for k in known if not any(lo <= k[0] <= hi for lo, hi in open_)] + _summary(ends, open_))
+        detail *= 2
+        known = sorted([k for k in known if not any(lo <= k[0] <= hi for lo, hi in open_)] + _summary(ends, open_, detail))
 
 
 def _running_total(groups: DataFrame) -> DataFrame:

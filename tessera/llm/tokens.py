@@ -8,6 +8,8 @@ the ids of a batch are gathered with numpy.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,7 +22,16 @@ MOST_PIECES = 1_000_000  # kept in memory; the store starts anew beyond it
 SLICE_BYTES = 4 << 20
 CUT = b"\xff"  # a byte that no UTF-8 text holds
 BEFORE_SPACE = r"([^\s\x0b\x1c-\x1f\x85\p{Z}]) "  # a space that begins its run of white space
-BEFORE_MARK = r"([^\P{L}İ])([.,;:!?*$%&#])"  # a letter, then a mark; in lower case, İ ends in a mark itself
+
+
+def _ends_in_sign(letter: str) -> bool:
+    """Whether normalizing or lower-casing splits a letter so that a combining sign comes last."""
+    return any(unicodedata.category(unicodedata.normalize("NFC", form)[-1])[0] != "L" for form in (letter, letter.lower()))
+
+
+# letters such as U+095C and İ: the library joins their sign with a mark that follows
+SPLIT = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L" and _ends_in_sign(c))
+BEFORE_MARK = rf"([^\P{{L}}{SPLIT}])([.,;:!?*$%&#])"  # another letter, then a mark
 PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 

@@ -75,7 +75,8 @@ def repeated_runs(docs: DataFrame, length: int = 2, least: int = 25, enough: int
     found = stored(_keyed(docs.select("doc_id", "text")).mapInArrow(
         find, "run long, doc long, text_hash long, sentence int, size int"), "runs")
     place = F.struct("doc", "text_hash", "sentence")
-    first = found.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    # written, as a join that aggregates one side is not split where a run is very frequent
+    first = stored(found.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1"), "firsts")
     return (found.join(first, "run").where(place != F.col("first"))
             .select("doc", "text_hash", "sentence", "size", F.col("first.doc").alias("first_doc")))
 

@@ -8,12 +8,13 @@ current round. Each loop ends when nothing changes any more.
 
 from __future__ import annotations
 
+import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
+from tessera.session import checkpoint_dir, materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -26,19 +27,26 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, reverse: bool = False) -> Dat
     are counted *to* the sources. Sources have hops 0.
 
     Level-synchronous search: the frontier joins the adjacency, drops
-    vertices already reached (anti-join), and becomes the next level.
+    vertices already reached (anti-join), and becomes the next level. Each
+    level is a partition of one stored table, so a vertex is written once
+    however many hops follow.
     """
+    spark = edges.sparkSession
+    table = f"{checkpoint_dir(spark)}/reached-{uuid.uuid4().hex}"
+    kind = sources.schema["id"].dataType.simpleString()
+
+    def reached(level: str = "") -> DataFrame:
+        return spark.read.schema(f"id {kind}, hops int").option("basePath", table).parquet(table + level)
+
     a, b = ("dst", "src") if reverse else ("src", "dst")
     adjacency = _cut(edges.select(F.col(a).alias("_from"), F.col(b).alias("id")).distinct())
-    frontier = _cut(sources.select("id").distinct())
-    reached = frontier.withColumn("hops", F.lit(0))
-    for hop in count(1):
-        nxt = _cut(frontier.withColumnRenamed("id", "_from").join(adjacency, "_from")
-                   .select("id").distinct().join(reached, "id", "left_anti"))
-        if nxt.isEmpty():
-            return reached
-        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
-        frontier = nxt
+    level = sources.select("id").distinct()
+    for hop in count():
+        level.write.parquet(f"{table}/hops={hop}")
+        frontier = reached(f"/hops={hop}").select(F.col("id").alias("_from"))
+        if frontier.isEmpty():
+            return reached()
+        level = frontier.join(adjacency, "_from").select("id").distinct().join(reached(), "id", "left_anti")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -83,15 +91,15 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("w"))
 
 
-def walk_counts(edges: DataFrame, origin: int, hops: int) -> list[DataFrame]:
+def walk_counts(weights: DataFrame, origin: int, hops: int) -> list[DataFrame]:
     """Numbers of walks of 1..``hops`` edges from ``origin`` by end vertex:
-    one DataFrame (cur, n) per length.
+    one DataFrame (cur, n) per length. ``weights`` comes from ``edge_weights``;
+    as every step reads it, store it first.
 
     Each step joins the per-vertex counts with the weighted edge list and
     sums per target, so a step is the size of the vertex set whatever the
     number of walks.
     """
-    weights = edge_weights(edges)
     level = (weights.where(F.col("src") == F.lit(origin))
              .select(F.col("dst").alias("cur"), F.col("w").alias("n")))
     out = [level]
@@ -103,10 +111,10 @@ def walk_counts(edges: DataFrame, origin: int, hops: int) -> list[DataFrame]:
     return out
 
 
-def walks_back_to_first_stop(edges: DataFrame, origin: int) -> DataFrame:
+def walks_back_to_first_stop(weights: DataFrame, origin: int) -> DataFrame:
     """One row: the number of walks origin -> a -> b -> a, that is, sum over
-    a of w(origin, a) times the number of two-edge cycles through a."""
-    weights = edge_weights(edges)
+    a of w(origin, a) times the number of two-edge cycles through a.
+    ``weights`` comes from ``edge_weights``."""
     back = weights.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("w").alias("w_back"))
     cycles = (weights.join(back, ["src", "dst"])
               .groupBy(F.col("src").alias("a"))

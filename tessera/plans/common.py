@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.session import input_tag, materialize, output_dir
+from tessera.session import input_tag, output_dir, stored
 
 log = logging.getLogger("tessera")
 
@@ -73,9 +73,9 @@ def write_and_count(df: DataFrame, path: str, label: str, fmt: str = "parquet",
 
 
 def report_rows(df: DataFrame, label: str) -> DataFrame:
-    """``df`` stored once in the checkpoint folder, its row count logged under
-    ``label``, and the stored rows returned: one computing pass, and the
-    count reads the stored copy."""
-    stored = materialize(df)
-    log.info("%s: %d rows", label, stored.count())
-    return stored
+    """``df`` stored once as Parquet in the checkpoint folder, its row count
+    logged under ``label``, and the stored rows returned: one computing pass,
+    and the count comes from the files' metadata. Rows keep no order."""
+    rows = stored(df, label)
+    log.info("%s: %d rows", label, rows.count())
+    return rows

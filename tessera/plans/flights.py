@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import bfs_hops, connected_components, walk_counts, walks_back_to_first_stop
+from tessera.operators.graph import bfs_hops, connected_components, edge_weights, walk_counts, walks_back_to_first_stop
 from tessera.operators.ranking import top_k
 from tessera.plans.common import report_count, result_path, save_table
 from tessera.sources.sinks import split_valid
-from tessera.session import materialize
+from tessera.session import materialize, stored
 from tessera.sources.tables import Tables
 
 HUB = 1526
@@ -51,13 +51,14 @@ def route_counts(airports: DataFrame, routes: DataFrame, origin: int = HUB) -> D
     leg, not ending at the origin, and a 3-leg one not ending at its first
     stop. Parallel routes multiply itineraries."""
     legs = airport_edges(airports, routes).where(F.col("src") != F.col("dst"))
-    levels = walk_counts(legs, origin, 3)
+    weights = stored(edge_weights(legs), "leg_weights")
+    levels = walk_counts(weights, origin, 3)
     totals = [level.where(F.col("cur") != F.lit(origin))
               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("decimal(38,0)").alias("n_routes"))
               for level in levels]
     # 3-leg walks ending at their first stop a (never the origin, as no leg
     # is a loop) are the walks origin -> a -> b -> a
-    back = walks_back_to_first_stop(legs, origin).select("n").scalar()
+    back = walks_back_to_first_stop(weights, origin).select("n").scalar()
     totals[2] = totals[2].select((F.col("n_routes") - back).cast("decimal(38,0)").alias("n_routes"))
     rows = [t.select(F.lit(h).cast("int").alias("hops"), "n_routes") for h, t in enumerate(totals, start=1)]
     return reduce(lambda a, b: a.unionByName(b), rows)

@@ -21,7 +21,7 @@ from tessera.operators.joins import explode_delimited
 from tessera.operators.ranking import best_per_group
 from tessera.plans.common import publish, report_rows, result_path, save_table, write_and_count
 from tessera.sources.sinks import split_valid, write_csv, write_text
-from tessera.session import input_tag, materialize
+from tessera.session import input_tag, materialize, stored
 from tessera.sources.tables import Tables
 
 CRITICALITY_THRESHOLD = 0.4
@@ -244,13 +244,13 @@ def full_neighbourhood_readings(register: DataFrame, stations: DataFrame) -> Dat
     """Register rows of station S at instant t where S and every neighbour
     reporting at t were full, and at least one neighbour reported.
 
-    Per (station, instant) the readings collapse to one 'all full' flag;
-    full instants probe their neighbours' flags with an equi-join on
+    Per (station, instant) the readings collapse to one 'all full' flag,
+    which is stored, as both sides of the join need it; full instants probe their neighbours' flags with an equi-join on
     (neighbour, instant), so a busy station's readings spread over many
     join keys instead of one.
     """
-    status = (register.groupBy("station_id", "ts")
-              .agg(group_all(F.col("free_slots") == 0).alias("all_full")))
+    status = stored(register.groupBy("station_id", "ts")
+                    .agg(group_all(F.col("free_slots") == 0).alias("all_full")), "instants")
     full = status.where("all_full").select("station_id", "ts")
     probes = (full.join(station_neighbour_pairs(stations), "station_id")
               .select("station_id", "ts", F.col("neighbour_id").alias("nid")))

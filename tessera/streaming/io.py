@@ -16,7 +16,9 @@ become micro-batches. Two sinks give exactly-once results across restarts:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.calendar import ntz_of_instant, utc_event_time
 from tessera.operators.ranking import best_per_group
-from tessera.session import checkpoint_dir, input_tag
+from tessera.session import checkpoint_dir, input_tag, output_dir
 from tessera.sources.tables import SCHEMAS
 
 EVENT_TIME = "event_time"
@@ -47,8 +49,11 @@ def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` as a stream: one file ``name.parquet`` or
     a folder of that name with part files. The pattern matches either."""
-    return file_stream(spark, f"{str(root).rstrip('/')}/{name}.parque[t]", SCHEMAS[name],
-                       max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, _table_files(root, name), SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+
+
+def _table_files(root: str, name: str) -> str:
+    return f"{str(root).rstrip('/')}/{name}.parque[t]"
 
 
 def with_event_time(df: DataFrame, ts: str = "ts", delay: str = "3 hours") -> DataFrame:
@@ -64,13 +69,56 @@ def window_bounds(window_col: str = "window") -> list:
             ntz_of_instant(F.col(f"{window_col}.end")).alias("window_end")]
 
 
-def stream_locations(spark: SparkSession, name: str, source: str, output_root: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of stream ``name`` over ``source``.
-    Progress lives in the shared checkpoint folder, keyed by source and
-    output, so a different input or sink never resumes another's progress."""
-    tag = input_tag(source)
-    ckpt_tag = input_tag(f"{source}|{output_root}")
-    return (f"{output_root}/{name}/{tag}", f"{checkpoint_dir(spark)}/streams/{name}/{ckpt_tag}")
+FILES = "path string, modificationTime timestamp, length bigint"
+
+
+def _known_files(spark: SparkSession, log: str) -> DataFrame | None:
+    """The newest version in a log of input files, or None before the first run."""
+    try:
+        known = spark.read.schema(f"{FILES}, basis string, version string").parquet(log)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = known.select(F.max("version")).first()[0]
+    return known.where(F.col("version") == newest)
+
+
+def input_version(spark: SparkSession, files: str, log: str, static: DataFrame | None = None) -> str:
+    """The version of the input to which a stream's progress belongs.
+
+    A file stream knows its files by path and reads each once, so it misses
+    that a table was rewritten. The files seen by earlier runs are kept in
+    ``log``. While all of them are unchanged, the version stays and new files
+    continue the old state. Once one was replaced or removed, or the rows of
+    the ``static`` table that the stream is joined with changed, a new version begins.
+    """
+    now = spark.read.format("binaryFile").load(files).select("path", "modificationTime", "length")
+    basis = "" if static is None else str(static.select(
+        F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*static.columns).cast("decimal(38,0)"))).cast("string")).first()[0])
+    known = _known_files(spark, log)
+    row = known.select("version", "basis").first() if known is not None else None
+    same = ["path", "modificationTime", "length"]
+    if row and row["basis"] == basis and known.join(now, same, "left_anti").isEmpty():
+        version, new = row["version"], now.join(known, same, "left_anti")
+    else:
+        version, new = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", now
+    if not row or version != row["version"] or not new.isEmpty():
+        new.withColumn("basis", F.lit(basis)).write.mode("append").parquet(f"{log}/version={version}")
+    return version
+
+
+def stream_locations(spark: SparkSession, name: str, root: str, table: str,
+                     static: DataFrame | None = None) -> tuple[str, str]:
+    """(output folder, checkpoint folder) of stream ``name`` over ``table`` under ``root``.
+
+    Progress lives in the shared checkpoint folder, keyed by input and output,
+    so a different input or sink never resumes another's progress, and by the
+    input's version (see ``input_version``)."""
+    output_root = output_dir(spark)
+    progress = f"{checkpoint_dir(spark)}/streams/{name}/{input_tag(f'{root}|{output_root}')}"
+    version = input_version(spark, _table_files(root, table), f"{progress}/inputs", static)
+    return f"{output_root}/{name}/{input_tag(root)}/version={version}", f"{progress}/{version}"
 
 
 def run_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,

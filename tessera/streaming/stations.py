@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import output_dir
 from tessera.sources.tables import Tables
 from tessera.streaming.io import (
     EVENT_TIME, latest_versions, run_append, run_changelog, stream_locations, table_stream,
@@ -70,14 +69,14 @@ def enrich_full_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _run_append(spark: SparkSession, name: str, root: str, df: DataFrame) -> DataFrame:
-    path, ckpt = stream_locations(spark, name, root, output_dir(spark))
+def _run_append(spark: SparkSession, name: str, root: str, df: DataFrame, static: DataFrame | None = None) -> DataFrame:
+    path, ckpt = stream_locations(spark, name, root, "register", static)
     return run_append(df, path, ckpt)
 
 
 def _run_changelog(spark: SparkSession, name: str, root: str, df: DataFrame,
                    keys: list[str], schema: T.StructType) -> DataFrame:
-    path, ckpt = stream_locations(spark, name, root, output_dir(spark))
+    path, ckpt = stream_locations(spark, name, root, "register")
     run_changelog(df, path, ckpt)
     return latest_versions(spark, path, keys, schema)
 
@@ -108,7 +107,8 @@ def stream_max_free_slots_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_enrich_stations_job(spark: SparkSession, root: str) -> DataFrame:
     stations = Tables(spark, root).stations
     return _run_append(spark, "stream_enrich_stations", root,
-                       enrich_full_readings(table_stream(spark, root, "register"), stations))
+                       enrich_full_readings(table_stream(spark, root, "register"), stations),
+                       stations.select("station_id", "name"))
 
 
 def archive_stream(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
@@ -123,8 +123,7 @@ def archive_stream(spark: SparkSession, folder: str, table_path: str, checkpoint
 
 
 def register_stream_archive_job(spark: SparkSession, root: str) -> DataFrame:
-    path, ckpt = stream_locations(spark, "register_stream_archive", root, output_dir(spark))
-    return run_append(table_stream(spark, root, "register"), path, ckpt)
+    return _run_append(spark, "register_stream_archive", root, table_stream(spark, root, "register"))
 
 
 # ---------------------------------- the same results as DuckDB statements

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import ntz_literal
 from tessera.plans.common import result_path, save_table
-from tessera.session import output_dir
 from tessera.streaming.io import (
     EVENT_TIME, latest_versions, run_changelog, stream_locations, table_stream, window_bounds,
     with_event_time,
@@ -23,8 +22,6 @@ VARIATION_PCT = 0.5
 HISTORY_END = 2017
 
 
-
-
 def window_ranges(ticks: DataFrame, size: str, slide: str | None = None,
                   delay: str = LATENESS) -> DataFrame:
     """Per event-time window and stock: lowest and highest non-null price."""
@@ -68,10 +65,10 @@ def breakouts(ranges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _windows_job(spark: SparkSession, name: str, root: str, df: DataFrame) -> DataFrame:
+def _windows_job(spark: SparkSession, name: str, root: str, df: DataFrame, static: DataFrame | None = None) -> DataFrame:
     """Qualifying windows as a changelog. Ranges only widen, so a window that
     qualifies once stays, and the others need not be written."""
-    path, ckpt = stream_locations(spark, name, root, output_dir(spark))
+    path, ckpt = stream_locations(spark, name, root, "ticks", static)
     run_changelog(df, path, ckpt)
     return latest_versions(spark, path, ["window_start", "stock_id"], df.schema)
 
@@ -93,14 +90,15 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_historical_breakout_job(spark: SparkSession, root: str) -> DataFrame:
-    ranges = breakout_ranges(table_stream(spark, root, "ticks"), _history(spark, root), "10 seconds")
-    return _windows_job(spark, "stream_historical_breakout", root, breakouts(ranges))
+    history = _history(spark, root)
+    ranges = breakout_ranges(table_stream(spark, root, "ticks"), history, "10 seconds")
+    return _windows_job(spark, "stream_historical_breakout", root, breakouts(ranges), history)
 
 
 def stream_historical_breakout_sliding_job(spark: SparkSession, root: str) -> DataFrame:
-    ranges = breakout_ranges(table_stream(spark, root, "ticks"), _history(spark, root),
-                             "60 seconds", "30 seconds")
-    return _windows_job(spark, "stream_historical_breakout_sliding", root, breakouts(ranges))
+    history = _history(spark, root)
+    ranges = breakout_ranges(table_stream(spark, root, "ticks"), history, "60 seconds", "30 seconds")
+    return _windows_job(spark, "stream_historical_breakout_sliding", root, breakouts(ranges), history)
 
 
 # ---------------------------------- the same results as DuckDB statements

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.session import input_tag, output_dir
 from tessera.sources.tables import SCHEMAS, Tables
 from tessera.streaming import stations as ss, ticks as tk
 from tessera.streaming.io import file_stream, latest_versions, run_changelog
@@ -117,3 +118,54 @@ def test_readings_exactly_three_hours_late_still_count(spark, scratch_dir):
     got = {r.window_start: r.n for r in latest_versions(spark, out, ["window_start"], ss.FULL_COUNT_SCHEMA).collect()}
     assert got[late] == 2 and got[t] == 2
     assert late - dt.timedelta(seconds=2) not in got
+
+
+def _versions(scratch_dir, spark, name):
+    """Output folders of a stream job, one for each version of its input."""
+    folder = f"{output_dir(spark)}/{name}/{input_tag(scratch_dir)}"
+    return sorted(os.listdir(folder.removeprefix("file:")))
+
+
+REWRITTEN = [(ss.stream_full_count_job, ss.STREAM_FULL_COUNT_SQL), (ss.stream_enrich_stations_job, ss.STREAM_ENRICH_STATIONS_SQL),
+             (ss.register_stream_archive_job, ss.REGISTER_STREAM_ARCHIVE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", REWRITTEN, ids=[c[0].__name__ for c in REWRITTEN])
+def test_rewritten_table_gives_its_own_result(spark, sf_dir, scratch_dir, job, sql):
+    tables = Tables(spark, sf_dir)
+    sql = sql.replace("register", f"read_parquet('{scratch_dir}/register.parquet/*.parquet')")
+    sql = sql.replace("stations s", f"read_parquet('{scratch_dir}/stations.parquet/*.parquet') s")
+    tables.stations.write.parquet(f"{scratch_dir}/stations.parquet")
+    tables.register.where("station_id % 2 = 0").write.parquet(f"{scratch_dir}/register.parquet")
+    assert assert_matches_sql(job(spark, scratch_dir), scratch_dir, sql) > 0
+    # more files continue the saved progress
+    tables.register.where("station_id % 3 = 1 AND ts > TIMESTAMP_NTZ '2015-08-31 23:00:00'").write.mode("append").parquet(f"{scratch_dir}/register.parquet")
+    assert_matches_sql(job(spark, scratch_dir), scratch_dir, sql)
+    name = job.__name__.removesuffix("_job")
+    assert len(_versions(scratch_dir, spark, name)) == 1
+    tables.register.where("station_id % 2 = 1").write.mode("overwrite").parquet(f"{scratch_dir}/register.parquet")
+    assert_matches_sql(job(spark, scratch_dir), scratch_dir, sql)
+    assert len(_versions(scratch_dir, spark, name)) == 2
+
+
+def test_changed_static_table_gives_its_own_result(spark, scratch_dir):
+    t = dt.datetime(2015, 6, 1, 12, 0, 0)
+    spark.createDataFrame([(1, t, 3, 0)], SCHEMAS["register"]).write.parquet(f"{scratch_dir}/register.parquet")
+    for name in ("old name", "new name"):
+        spark.createDataFrame([(1, name, 0.0, 0.0, None)], SCHEMAS["stations"]).write.mode("overwrite").parquet(
+            f"{scratch_dir}/stations.parquet")
+        assert [r.name for r in ss.stream_enrich_stations_job(spark, scratch_dir).collect()] == [name]
+
+
+def test_breakouts_of_prices_beyond_last_years_range(spark, scratch_dir):
+    """Made-up ticks: at a bound is no breakout, a cent beyond is; other years' stocks have no history."""
+    day = dt.datetime(2017, 3, 1, 10, 0, 0)
+    old = dt.datetime(2016, 12, 31, 23, 59, 59)
+    rows = [("A", old, 10.0), ("A", dt.datetime(2016, 1, 4, 9), 20.0), ("A", old, None), ("NEW", day, 1.0),
+            ("A", day, 10.0), ("A", day + dt.timedelta(seconds=9), 20.0),                       # within
+            ("A", day + dt.timedelta(seconds=10), 20.01), ("A", day + dt.timedelta(seconds=40), 9.99)]
+    spark.createDataFrame(rows, SCHEMAS["ticks"]).coalesce(1).write.parquet(f"{scratch_dir}/ticks.parquet")
+    got = {(r.window_start - day).total_seconds() for r in tk.stream_historical_breakout_job(spark, scratch_dir).collect()}
+    assert got == {10.0, 40.0}
+    sliding = {(r.window_start - day).total_seconds() for r in tk.stream_historical_breakout_sliding_job(spark, scratch_dir).collect()}
+    assert sliding == {-30.0, 0.0, 30.0}

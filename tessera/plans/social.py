@@ -7,10 +7,12 @@ with itself and with the vertices; every path is a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import rows_at_max
+from tessera.session import stored
+from tessera.sources.tables import Tables
 
 
 def follower_counts(vertices: DataFrame, edges: DataFrame, linktype: str = "follow",
@@ -21,8 +23,9 @@ def follower_counts(vertices: DataFrame, edges: DataFrame, linktype: str = "foll
             .agg(F.count(F.lit(1)).alias("numFollowers")))
 
 
-def most_followed(vertices: DataFrame, edges: DataFrame, linktype: str = "follow") -> DataFrame:
-    return rows_at_max(follower_counts(vertices, edges, linktype), "numFollowers")
+def most_followed(vertices: DataFrame, edges: DataFrame, linktype: str = "follow",
+                  type_col: str = "entityType") -> DataFrame:
+    return rows_at_max(follower_counts(vertices, edges, linktype, type_col), "numFollowers")
 
 
 def unreciprocated_friends(edges: DataFrame, linktype: str = "friend") -> DataFrame:
@@ -69,3 +72,98 @@ def neighbour_aggregate(vertices: DataFrame, edges: DataFrame, age: int = 35) ->
             .groupBy(F.col("src").alias("id"))
             .agg(F.count_if("young").cast("int").alias("numNeighborsLess35"))
             .where(F.col("numNeighborsLess35") > 0).orderBy("id"))
+
+
+def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """PageRank of the users over their distinct follow links; it sums to one.
+
+    Links to oneself and from or to other vertices are ignored. A user who
+    follows nobody shares the influence evenly among all. Rounds end when no
+    user's influence changes by more than ``tolerance`` of itself."""
+    users = vertices.where(F.col("entity_type") == "user").select("id", "name")
+    ids = users.select("id").distinct()
+    links = (edges.where((F.col("linktype") == "follow") & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    links = stored(links, "links")
+    degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    n = ids.count()
+    rank = stored(ids.join(degree.withColumnRenamed("src", "id"), "id", "left")
+                  .select("id", "out", F.lit(1.0 / max(n, 1)).alias("influence")), "influence")
+    while n:
+        idle = rank.where("out IS NULL").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
+        given = (links.join(rank.select(F.col("id").alias("src"), (F.col("influence") / F.col("out")).alias("part")), "src")
+                 .select(F.col("dst").alias("id"), "part", F.lit(None).cast("long").alias("out"), F.lit(0.0).alias("old")))
+        kept = rank.select("id", F.lit(0.0).alias("part"), "out", F.col("influence").alias("old"))
+        rank = stored(given.unionByName(kept).groupBy("id").agg(
+            F.max("out").alias("out"), ((1 - damping) / n + damping * (F.sum("part") + idle / n)).alias("influence"),
+            F.sum("old").alias("old")), "influence")
+        change = rank.agg(F.max(F.abs(F.col("influence") - F.col("old")) / F.col("influence"))).first()[0]
+        if change <= tolerance:
+            break
+    return users.join(rank.select("id", "influence"), "id")
+
+
+# ------------------------------------------------------------------ jobs
+
+def _graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, root)
+    return t.social_vertices, t.social_edges
+
+
+def graph_follower_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return follower_counts(*_graph(spark, root), type_col="entity_type")
+
+
+def graph_most_followed_job(spark: SparkSession, root: str) -> DataFrame:
+    return most_followed(*_graph(spark, root), type_col="entity_type")
+
+
+def graph_unreciprocated_friends_job(spark: SparkSession, root: str) -> DataFrame:
+    return unreciprocated_friends(_graph(spark, root)[1])
+
+
+def graph_followed_topics_job(spark: SparkSession, root: str) -> DataFrame:
+    return followed_topics(*_graph(spark, root), type_col="entity_type")
+
+
+def graph_correlated_topic_followers_job(spark: SparkSession, root: str) -> DataFrame:
+    return correlated_topic_followers(*_graph(spark, root), type_col="entity_type")
+
+
+def graph_neighbour_aggregate_job(spark: SparkSession, root: str) -> DataFrame:
+    return neighbour_aggregate(*_graph(spark, root))
+
+
+def graph_influence_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    return influence(*_graph(spark, root))
+
+
+# ---------------------------------- the same results as DuckDB statements
+
+GRAPH_FOLLOWER_COUNTS_SQL = """
+SELECT dst AS id, count(*) AS numFollowers FROM social_edges WHERE linktype = 'follow'
+AND dst IN (SELECT id FROM social_vertices WHERE entity_type = 'user') GROUP BY dst
+"""
+GRAPH_MOST_FOLLOWED_SQL = f"""
+WITH c AS ({GRAPH_FOLLOWER_COUNTS_SQL}) SELECT id, numFollowers FROM c WHERE numFollowers = (SELECT max(numFollowers) FROM c)
+"""
+GRAPH_UNRECIPROCATED_FRIENDS_SQL = """
+SELECT f.src AS IdFriend, f.dst AS IdNotFriend FROM social_edges f WHERE f.linktype = 'friend'
+AND NOT EXISTS (SELECT 1 FROM social_edges b WHERE b.src = f.dst AND b.dst = f.src AND b.linktype = 'friend')
+"""
+GRAPH_FOLLOWED_TOPICS_SQL = """
+SELECT u.name AS username, t.name AS topic FROM social_edges e JOIN social_vertices u ON u.id = e.src
+JOIN social_vertices t ON t.id = e.dst WHERE e.linktype = 'follow' AND t.entity_type = 'topic'
+"""
+GRAPH_CORRELATED_TOPIC_FOLLOWERS_SQL = """
+SELECT u.name AS username FROM social_edges f JOIN social_vertices u ON u.id = f.src AND u.entity_type = 'user'
+JOIN social_vertices t ON t.id = f.dst AND t.entity_type = 'topic'
+JOIN social_edges c ON c.src = t.id AND c.linktype = 'correlated'
+JOIN social_vertices bd ON bd.id = c.dst AND bd.entity_type = 'topic' AND bd.name = 'Big Data'
+WHERE f.linktype = 'follow'
+"""
+GRAPH_NEIGHBOUR_AGGREGATE_SQL = """
+SELECT e.src AS id, CAST(count_if(coalesce(d.age < 35, false)) AS INTEGER) AS numNeighborsLess35
+FROM social_edges e JOIN social_vertices d ON d.id = e.dst WHERE e.src IN (SELECT id FROM social_vertices)
+GROUP BY e.src HAVING count_if(coalesce(d.age < 35, false)) > 0 ORDER BY id
+"""

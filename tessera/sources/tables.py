@@ -43,6 +43,14 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("profile_name", S), ("helpfulness_numerator", I),
                        ("helpfulness_denominator", I), ("score", I), ("time", L),
                        ("summary", S), ("text", S)),
+    # web log: raw request lines
+    "weblog": _schema(("line", S)),
+    # social graph of users, topics and films
+    "social_vertices": _schema(("id", L), ("name", S), ("age", I), ("entity_type", S), ("genres", T.ArrayType(S))),
+    "social_edges": _schema(("src", L), ("dst", L), ("linktype", S)),
+    # patches with the servers they were applied to
+    "patches": _schema(("patch_id", L), ("release_date", S), ("os", S),
+                       ("applied", T.ArrayType(_schema(("server_id", S), ("date", S))))),
     # chat transcripts (questions and answers)
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["stations", "register", "ticks", "servers", "perf", "anomalies", "plants", "robots",
-          "failures", "airports", "routes", "reviews", "conversations"]
+          "failures", "airports", "routes", "reviews", "conversations", "weblog", "social_vertices",
+          "social_edges", "patches"]
 
 
 def duckdb_over_tables(root: str, sql: str):

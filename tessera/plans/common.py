@@ -6,7 +6,9 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import input_tag, output_dir, stored
@@ -14,13 +16,16 @@ from tessera.session import input_tag, output_dir, stored
 log = logging.getLogger("tessera")
 
 
+def _new_run() -> str:
+    return f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def result_path(spark: SparkSession, name: str, root: str) -> str:
     """A new folder for one run's result ``name`` computed from input ``root``:
     ``<output>/<name>/<input tag>/run=<time>-<id>``. Each run writes its own
     version, so a rerun never deletes or doubles earlier output; run folders
     sort by time, and the newest is the current result."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{output_dir(spark)}/{name}/{input_tag(root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{output_dir(spark)}/{name}/{input_tag(root)}/{_new_run()}"
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -49,6 +54,30 @@ def publish(spark: SparkSession, name: str, path: str, schema: T.StructType,
         spark.catalog.recoverPartitions(name)
 
 
+def publish_run(df: DataFrame, place: str) -> None:
+    """Write ``df`` as a run of its own under ``place`` and, once it is complete,
+    make it what ``read_published`` finds there. A run that breaks off stays
+    unseen, and readers of earlier runs keep their files."""
+    run = _new_run()
+    df.write.parquet(f"{place}/runs/{run}")
+    finished = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    df.sparkSession.range(1).select(F.lit(finished).alias("finished")).write.parquet(f"{place}/complete/{run}")
+
+
+def read_published(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
+    """The complete run that was finished last under ``place``; no rows before the first."""
+    try:
+        newest = (spark.read.schema("finished string, run string").parquet(f"{place}/complete")
+                  .orderBy(F.desc("finished"), F.desc("run")).first())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{place}/runs/run={newest['run']}")
+
+
 def report_count(df: DataFrame, label: str) -> int:
     """Count ``df`` and log the figure (the jobs that report a number)."""
     n = df.count()

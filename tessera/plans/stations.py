@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from numbers import Real
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import WEEKDAY_ABBREVIATIONS, weekday_of_number
@@ -19,9 +19,9 @@ from tessera.functions.formatting import shortest_decimal, xml_escape
 from tessera.operators.aggregates import conditional_ratio, group_all
 from tessera.operators.joins import explode_delimited
 from tessera.operators.ranking import best_per_group
-from tessera.plans.common import publish, report_rows, result_path, save_table, write_and_count
+from tessera.plans.common import publish, publish_run, read_published, report_rows, result_path, save_table, write_and_count
 from tessera.sources.sinks import split_valid, write_csv, write_text
-from tessera.session import input_tag, materialize, stored
+from tessera.session import input_tag, materialize, output_dir, stored
 from tessera.sources.tables import Tables
 
 CRITICALITY_THRESHOLD = 0.4
@@ -272,8 +272,59 @@ def full_neighbourhood_report(spark: SparkSession, root: str) -> int:
                            "full_neighbourhood_readings")
 
 
+# ------------------------------------------------------- days and episodes
+
+def station_days(register: DataFrame) -> DataFrame:
+    """Per station and date: its valid readings, and those that show it full."""
+    return (register.where(is_valid_reading()).groupBy("station_id", F.to_date("ts").alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(is_full()).alias("full_readings")))
+
+
+def station_full_episodes(register: DataFrame) -> DataFrame:
+    """Every episode in which a station stayed full: its first instant, the next
+    instant after it (null if there is none) and its number of instants.
+
+    Instants are cut into runs of equal state day by day. Only each day's first
+    and last run can go on in another day; they alone are joined up over a
+    station's whole time, so a busy station is not ordered in one task."""
+    instants = (register.where(is_valid_reading()).groupBy("station_id", "ts").agg(F.bool_and(is_full()).alias("full"))
+                .withColumn("day", F.to_date("ts")))
+    by_day = Window.partitionBy("station_id", "day")
+    turned = F.coalesce(F.lag("full").over(by_day.orderBy("ts")) != F.col("full"), F.lit(True)).cast("int")
+    runs = (instants.withColumn("turned", turned).withColumn("run", F.sum("turned").over(by_day.orderBy("ts")))
+            .groupBy("station_id", "day", "run").agg(F.min("ts").alias("start_ts"), F.first("full").alias("full"), F.count(F.lit(1)).alias("instants"))
+            .withColumn("end_ts", F.lead("start_ts").over(by_day.orderBy("run"))))
+    runs = stored(runs, "runs")
+    inner = runs.where("full AND run > 1 AND end_ts IS NOT NULL").select("station_id", "start_ts", "end_ts", "instants")
+
+    over_days = Window.partitionBy("station_id").orderBy("start_ts")
+    goes_on = (F.col("run") == 1) & (F.lag("full").over(over_days) == F.col("full"))
+    ends = runs.where("run = 1 OR end_ts IS NULL").withColumns({
+        "begins": (~F.coalesce(goes_on, F.lit(False))).cast("int"),
+        "next_ts": F.coalesce("end_ts", F.lead("start_ts").over(over_days))})
+    joined = (ends.withColumn("episode", F.sum("begins").over(over_days)).where("full")
+              .groupBy("station_id", "episode").agg(F.min("start_ts").alias("start_ts"), F.max_by("next_ts", "start_ts").alias("end_ts"),
+                                                    F.sum("instants").alias("instants")).drop("episode"))
+    return inner.unionByName(joined)
+
+
 # ------------------------------------------------------------------ jobs
 
+def publish_station_days(register: DataFrame, place: str) -> DataFrame:
+    """Publish the daily occupancy table under ``place`` and return what its readers now get."""
+    days = station_days(register)
+    publish_run(days, place)
+    return read_published(register.sparkSession, place, days.schema)
+
+
+def publish_station_days_job(spark: SparkSession, root: str) -> DataFrame:
+    return publish_station_days(Tables(spark, root).register, f"{output_dir(spark)}/station_days/{input_tag(root)}")
+
+
+def station_full_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_full_episodes(Tables(spark, root).register)
+
+
 def weekday_hour_criticality_job(spark: SparkSession, root: str) -> DataFrame:
     return weekday_hour_criticality(Tables(spark, root).register)
 
@@ -397,3 +448,16 @@ SELECT station_id, ts, used_slots, free_slots, CAST(ts AS DATE) AS date,
        coalesce(free_slots = 0, false) AS is_full
 FROM register WHERE {_VALID}
 """
+
+PUBLISH_STATION_DAYS_SQL = """
+SELECT station_id, CAST(ts AS DATE) AS date, count(*) AS readings, count_if(coalesce(free_slots = 0, false)) AS full_readings
+FROM register WHERE used_slots > 0 OR free_slots > 0 GROUP BY ALL
+"""
+
+STATION_FULL_EPISODES_SQL = """
+WITH i AS (SELECT station_id, ts, bool_and(coalesce(free_slots = 0, false)) AS f FROM register
+           WHERE used_slots > 0 OR free_slots > 0 GROUP BY ALL),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, row_number() OVER w - sum(CAST(f AS INT)) OVER w AS before FROM i
+      WINDOW w AS (PARTITION BY station_id ORDER BY ts))
+SELECT station_id, min(ts) AS start_ts, arg_max_null(next_ts, ts) AS end_ts, count(*) AS instants FROM n WHERE f GROUP BY station_id, before
+"""

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.tables import Tables
+from tessera.operators.ranking import best_per_group
+from tessera.plans.common import publish_run, read_published
+from tessera.plans.stations import is_valid_reading
+from tessera.sources.tables import SCHEMAS, Tables
 from tessera.streaming.io import (
     EVENT_TIME, latest_versions, run_append, run_changelog, stream_locations, table_stream,
     window_bounds, with_event_time,
@@ -67,8 +70,38 @@ def enrich_full_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
             .join(stations.select("station_id", "name"), "station_id").select("ts", "name"))
 
 
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Per station, the valid reading with the latest ts; of several with that
+    ts, the one with the fewest free and then used slots, nulls last."""
+    order = [F.desc("ts"), F.asc_nulls_last("free_slots"), F.asc_nulls_last("used_slots")]
+    return best_per_group(readings.where(is_valid_reading()).select(*SCHEMAS["register"].names), ["station_id"], order)
+
+
+def run_status(readings: DataFrame, place: str, checkpoint: str, available_now: bool = True):
+    """Keep the newest reading of every station published under ``place``.
+
+    Each batch is merged with the last published status and published as a new
+    run, so readers always see a complete table. Merging a batch again changes
+    nothing, and a late reading counts by its ts however late it comes."""
+    def merge(batch: DataFrame, _: int) -> None:
+        known = read_published(batch.sparkSession, place, SCHEMAS["register"])
+        publish_run(newest_readings(known.unionByName(newest_readings(batch))), place)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime="2 seconds").start()
+
+
 # ---------------------------------------------------------------- jobs
 
+def live_station_status_job(spark: SparkSession, root: str) -> DataFrame:
+    place, ckpt = stream_locations(spark, "live_station_status", root, "register")
+    run_status(table_stream(spark, root, "register"), place, ckpt)
+    return read_published(spark, place, SCHEMAS["register"])
+
+
 def _run_append(spark: SparkSession, name: str, root: str, df: DataFrame, static: DataFrame | None = None) -> DataFrame:
     path, ckpt = stream_locations(spark, name, root, "register", static)
     return run_append(df, path, ckpt)
@@ -116,7 +149,6 @@ def archive_stream(spark: SparkSession, folder: str, table_path: str, checkpoint
     """Archive readings arriving as Parquet files in ``folder`` into the
     table at ``table_path``; progress in ``checkpoint`` makes every file
     land exactly once across restarts."""
-    from tessera.sources.tables import SCHEMAS
     from tessera.streaming.io import file_stream
     return run_append(file_stream(spark, folder, SCHEMAS["register"]), table_path, checkpoint,
                       available_now=available_now)
@@ -157,3 +189,8 @@ SELECT r.ts, s.name FROM register r JOIN stations s ON s.station_id = r.station_
 """
 
 REGISTER_STREAM_ARCHIVE_SQL = "SELECT station_id, ts, used_slots, free_slots FROM register"
+
+LIVE_STATION_STATUS_SQL = """
+SELECT station_id, ts, used_slots, free_slots FROM register WHERE used_slots > 0 OR free_slots > 0
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, free_slots NULLS LAST, used_slots NULLS LAST) = 1
+"""

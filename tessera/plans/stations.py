@@ -9,6 +9,7 @@ about a tenth of it, so every grouping here is a built-in aggregation
 
 from __future__ import annotations
 
+from functools import reduce
 from numbers import Real
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -308,8 +309,66 @@ def station_full_episodes(register: DataFrame) -> DataFrame:
     return inner.unionByName(joined)
 
 
+EARTH_M = 6_371_000.0
+REACHES_M = [1_000.0 * 8 ** k for k in range(5)]  # cell sizes of the search, up to half the earth
+
+
+def _distance_m(a: str, b: str) -> Column:
+    """Great-circle distance between (``<a>_lon``, ``<a>_lat``) and (``<b>_lon``, ``<b>_lat``)."""
+    lat_a, lat_b, lon_a, lon_b = (F.radians(F.col(c)) for c in (f"{a}_lat", f"{b}_lat", f"{a}_lon", f"{b}_lon"))
+    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
+    return 2 * EARTH_M * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
+
+
+def _cell(side: str, reach: float, step: tuple[str, str, str] = ("0", "0", "0")) -> list[Column]:
+    """The cube of edge ``reach`` in which a point of the globe lies, moved by ``step`` cubes."""
+    lat, lon = F.radians(F.col(f"{side}_lat")), F.radians(F.col(f"{side}_lon"))
+    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return [(F.floor(axis * EARTH_M / reach) + F.expr(s)).alias(name) for axis, s, name in zip(axes, step, "xyz")]
+
+
+def nearest_free_station(register: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each station and instant at which it is full, the nearest station with
+    a free slot at that instant, and its distance in metres; null if none has one.
+
+    The globe is cut into cubes. A full station looks into its own and the
+    neighbouring cubes, where every station within an edge's length lies, so a
+    find within that distance is the nearest. What finds none goes on with
+    larger cubes, and the last step compares with all. So pairs of
+    far stations are formed only where nothing near is free."""
+    places = stations.where("longitude IS NOT NULL AND latitude IS NOT NULL").select("station_id", "longitude", "latitude")
+    status = stored(register.where(is_valid_reading()).groupBy("station_id", "ts")
+                    .agg(F.bool_and(is_full()).alias("full"), F.bool_and(F.coalesce(F.col("free_slots") > 0, F.lit(False))).alias("free"))
+                    .where("full OR free").join(places, "station_id"), "status")
+    free = status.where("free").select("ts", F.col("station_id").alias("nearest_id"), F.col("longitude").alias("b_lon"), F.col("latitude").alias("b_lat"))
+    full = status.where("full").select("station_id", "ts", F.col("longitude").alias("a_lon"), F.col("latitude").alias("a_lat"))
+    chosen = F.min(F.struct(_distance_m("a", "b").alias("distance_m"), "nearest_id")).alias("best")
+    keys = ["station_id", "ts", "a_lon", "a_lat"]
+
+    left = stored(full.join(free.select("ts").distinct(), "ts", "left_semi").select(*keys), "searching")
+    found = []
+    around = "explode(array(-1L, 0L, 1L))"
+    for reach in REACHES_M:
+        if left.isEmpty():
+            break
+        probes = (left.select("*", F.expr(around).alias("dx")).select("*", F.expr(around).alias("dy")).select("*", F.expr(around).alias("dz"))
+                  .select(*keys, *_cell("a", reach, ("dx", "dy", "dz"))))
+        near = stored(probes.join(free.select("*", *_cell("b", reach)), ["ts", "x", "y", "z"]).groupBy(*keys).agg(chosen)
+                      .where(F.col("best.distance_m") <= reach), "nearest")
+        found.append(near)
+        left = stored(left.join(near, ["station_id", "ts"], "left_anti").select(*keys), "searching")
+    found.append(left.join(free, "ts").groupBy(*keys).agg(chosen))
+    nearest = reduce(DataFrame.unionByName, found).select("station_id", "ts", "best.nearest_id", "best.distance_m")
+    return full.select("station_id", "ts").join(nearest, ["station_id", "ts"], "left")
+
+
 # ------------------------------------------------------------------ jobs
 
+def nearest_free_station_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return nearest_free_station(t.register, t.stations)
+
+
 def publish_station_days(register: DataFrame, place: str) -> DataFrame:
     """Publish the daily occupancy table under ``place`` and return what its readers now get."""
     days = station_days(register)
@@ -461,3 +520,14 @@ n AS (SELECT *, lead(ts) OVER w AS next_ts, row_number() OVER w - sum(CAST(f AS
       WINDOW w AS (PARTITION BY station_id ORDER BY ts))
 SELECT station_id, min(ts) AS start_ts, arg_max_null(next_ts, ts) AS end_ts, count(*) AS instants FROM n WHERE f GROUP BY station_id, before
 """
+
+NEAREST_FREE_STATION_SQL = """
+WITH s AS (SELECT r.station_id, r.ts, bool_and(coalesce(free_slots = 0, false)) AS f, bool_and(coalesce(free_slots > 0, false)) AS g,
+                  any_value(radians(longitude)) AS lon, any_value(radians(latitude)) AS lat
+           FROM register r JOIN stations p ON p.station_id = r.station_id AND longitude IS NOT NULL AND latitude IS NOT NULL
+           WHERE used_slots > 0 OR free_slots > 0 GROUP BY ALL),
+d AS (SELECT a.station_id, a.ts, b.station_id AS nearest_id, CASE WHEN b.station_id > 0 THEN 2 * 6371000 * asin(least(1, sqrt(
+        power(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * power(sin((b.lon - a.lon) / 2), 2)))) END AS distance_m
+      FROM s a LEFT JOIN s b ON b.ts = a.ts AND b.g WHERE a.f)
+SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY distance_m, nearest_id) = 1
+"""

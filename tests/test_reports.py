@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tessera.plans import ml, stations, stocks
+from tessera.plans import media, ml, stations, stocks
 from tessera.plans.common import publish_run, read_published
 from tessera.sources.tables import SCHEMAS, Tables
 from tessera.streaming import stations as streams
@@ -23,6 +23,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
 CASES = [
     (stations.publish_station_days_job, stations.PUBLISH_STATION_DAYS_SQL),
     (stations.station_full_episodes_job, stations.STATION_FULL_EPISODES_SQL),
+    (stations.nearest_free_station_job, stations.NEAREST_FREE_STATION_SQL),
+    (media.movie_recommendations_job, media.MOVIE_RECOMMENDATIONS_SQL),
     (streams.live_station_status_job, streams.LIVE_STATION_STATUS_SQL),
     (stocks.daily_price_bars_job, stocks.DAILY_PRICE_BARS_SQL),
     (stocks.stock_correlations_job, stocks.STOCK_CORRELATIONS_SQL),
@@ -31,8 +33,8 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_duckdb(spark, sf_dir, odd_dir, job, sql):
-    assert assert_matches_sql(job(spark, sf_dir), sf_dir, sql) > 0
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+    assert assert_matches_sql(job(spark, sf_dir), sf_dir, sql, digits=6) > 0
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql, digits=6)
 
 
 def test_readers_get_the_newest_complete_run(spark, scratch_dir):
@@ -129,3 +131,19 @@ def test_failure_forecast(spark, sf_dir, odd_dir, which):
         want.append((robot, a, b, 1 / (1 + np.exp(-(w @ [1, a, b])))))
     got = ml.ml_failure_forecast_job(spark, root)
     assert_same_rows(got, want, digits=5)
+
+
+def test_nearest_free_station_far_away(spark):
+    """Made-up stations from 80 m to half the earth apart, also across the date line."""
+    places = [(1, 0.0, 0.0), (2, 0.0007, 0.0), (3, 0.05, 0.0), (4, 3.0, 0.0), (5, 180.0, 0.0), (6, -179.99, 0.0), (7, 0.05, 0.0), (8, None, 0.0)]
+    station = spark.createDataFrame([(i, "x", lon, lat, None) for i, lon, lat in places], SCHEMAS["stations"])
+    free_at = [[2, 3], [3, 7], [4, 5], [5], [], [8], [6]]
+    rows = []
+    for k, free in enumerate(free_at):
+        t = dt.datetime(2015, 6, 1, 10, k)
+        rows += [(1, t, 5, 0), *[(i, t, 1, 3) for i in free]]
+    t = dt.datetime(2015, 6, 1, 11)
+    rows += [(5, t, 5, 0), (6, t, 1, 3), (4, t, 1, 3), (4, t, 9, 0)]  # 4 is neither full nor free
+    got = stations.nearest_free_station(spark.createDataFrame(rows, SCHEMAS["register"]), station).orderBy("ts").collect()
+    assert [r.nearest_id for r in got] == [2, 3, 4, 5, None, None, 6, 6]
+    assert [round(r.distance_m or 0) for r in got] == [78, 5560, 333585, 20015087, 0, 0, 20013975, 1112]

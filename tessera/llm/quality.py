@@ -12,26 +12,27 @@ from tessera.sources.tables import read_table
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 
-# frequent function words: English, German, French, Spanish
-STOP_WORDS = ("the a of and in to is was that for with on as at by it be are from this "
-              "der die das und in zu den von mit ist auf für im des dem ein eine nicht auch es sich "
-              "le la les de des du et un une en que qui dans pour sur par est pas au aux "
-              "el los las de y que en un una por con para del se lo es su al").split()
+# frequent function words by language; add a language to have its texts judged by them
+STOP_WORDS = {
+    "en": "the a of and in to is was that for with on as at by it be are from this",
+    "de": "der die das und in zu den von mit ist auf für im des dem ein eine nicht auch es sich",
+    "fr": "le la les de des du et un une en que qui dans pour sur par est pas au aux",
+    "es": "el los las de y que en un una por con para del se lo es su al",
+}
 
 # A document is kept when each measure lies within its bounds (None: no bound).
-# A third number is the count of words from which on the rule holds.
-Rules = dict[str, tuple[float | None, float | None] | tuple[float | None, float | None, int]]
+Rules = dict[str, tuple[float | None, float | None]]
 RULES: Rules = {
     "n_words": (10, None),
     "mean_word_chars": (2, 15),
     "symbols_per_word": (None, 0.3),
-    "stop_word_share": (0.02, None, 50),  # in fewer words, the share is less than one word
+    "stop_word_share": (0.02, None),  # in whole words, rounded down
     "duplicate_line_share": (None, 0.5),
     "repeated_word_share": (None, 0.2),
 }
 
 
-def _counts(docs: DataFrame, window: int) -> DataFrame:
+def _counts(docs: DataFrame, window: int, stop_words: dict[str, str]) -> DataFrame:
     """Base counts of every text, added as columns.
 
     Word windows are compared by hash. Sorted with their positions, equal
@@ -56,7 +57,8 @@ def _counts(docs: DataFrame, window: int) -> DataFrame:
     out = out.withColumn("_twice", F.expr(f"sort_array(transform({twice}, w -> w.i))"))
     covered = (f"coalesce(aggregate(_twice, named_struct('n', 0L, 'next', 0), (s, i) -> named_struct("
                f"'n', s.n + i + {window} - greatest(i, s.next), 'next', i + {window}), s -> s.n), 0L)")
-    spellings = {*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)}
+    listed = " ".join(stop_words.values()).split()
+    spellings = {*listed, *(w.capitalize() for w in listed)}
     return out.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
@@ -68,30 +70,40 @@ def _counts(docs: DataFrame, window: int) -> DataFrame:
     })
 
 
-def _verdict(rules: Rules) -> Column:
+def _verdict(rules: Rules, languages: list[str]) -> Column:
     words = F.greatest(F.col("n_words"), F.lit(1))
     measures = {
         "n_words": F.col("n_words"),
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / words,
     }
     bounds = []
-    for name, (least, most, *words_from) in rules.items():
-        short = [F.col("n_words") < n for n in words_from]
-        for bound in ([measures[name] >= least] if least is not None else []) + ([measures[name] <= most] if most is not None else []):
-            bounds.append(reduce(lambda a, b: a | b, short, bound))
+    for name, (least, most) in rules.items():
+        if name == "stop_word_share":  # of a text in another language, nothing is known
+            other = F.col("_lang").isNotNull() & ~F.col("_lang").isin(languages)
+            bounds += [other | compare(F.col("n_stop_words"), F.floor(share * F.col("n_words")))
+                       for share, compare in ((least, Column.__ge__), (most, Column.__le__)) if share is not None]
+            continue
+        bounds += [measures[name] >= least] if least is not None else []
+        bounds += [measures[name] <= most] if most is not None else []
     return reduce(lambda a, b: a & b, bounds, F.lit(True))
 
 
-def _judged(docs: DataFrame, rules) -> DataFrame:
+def _judged(docs: DataFrame, rules: Rules, stop_words: dict[str, str]) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return _counts(docs, 5).withColumn("base_failed", failed).withColumn("kept", ~failed & _verdict(rules))
+    judged = (_counts(docs, 5, stop_words).withColumn("base_failed", failed)
+              .withColumn("kept", ~failed & _verdict(rules, list(stop_words))))
+    # the row number keeps a reader's filter above the counts; pushed below them, it would repeat their expressions many times over
+    return judged.withColumn("_number", F.monotonically_increasing_id()).where("_number >= 0")
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")).alias("_lang")
 
 
-def quality_report(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
+def quality_report(docs: DataFrame, rules: Rules = RULES, stop_words: dict[str, str] = STOP_WORDS) -> DataFrame:
     """Counts and verdict for every document, whatever its size.
 
     Words are runs of characters other than ASCII white space. word_chars
@@ -99,10 +111,12 @@ def quality_report(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     n_dup_lines lines with a word that equal an earlier line, n_repeat_words
     the words inside a window of five words that occurs twice or more.
     ``base_failed``: under 10 words, or over a fifth of them repeated. ``kept``:
-    not so, and all ``rules`` hold. A null or blank text has no words and fails.
+    not so, and all ``rules`` hold. Stop words are those of all languages in
+    ``stop_words``; the rule on them passes texts whose ``lang``, if the table has
+    it, names another language. A null or blank text has no words and fails.
     Repeated rows and null ids are judged like any other row.
     """
-    return _judged(docs.select("doc_id", "text"), rules).select(
+    return _judged(docs.select("doc_id", "text", _language(docs)), rules, stop_words).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
@@ -110,9 +124,7 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(read_table(spark, root, "documents"))
 
 
-def good_documents(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
+def good_documents(docs: DataFrame, rules: Rules = RULES, stop_words: dict[str, str] = STOP_WORDS) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
-    row = docs.select(F.struct("*").alias("_row"), F.col("text").alias("text"))
-    # the row number keeps the filter above the counts; pushed below them, it would repeat their expressions many times over
-    return (_judged(row, rules).withColumn("_number", F.monotonically_increasing_id())
-            .where("kept AND _number >= 0").select("_row.*"))
+    row = docs.select(F.struct("*").alias("_row"), F.col("text").alias("text"), _language(docs))
+    return _judged(row, rules, stop_words).where("kept").select("_row.*")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import stored
@@ -161,8 +161,17 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     Each distinct text is compared with the others of its band groups, and
     verified within its cluster, in tiles of bounded size; no pair is written.
     """
-    docs = docs.select("doc_id", "text")
-    source = docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
+    return _classified(docs, n, threshold, tolerance).select("doc_id", "class_id", "n_links")
+
+
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
+def _classified(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """``near_duplicate_classes`` with the text's digest ``text_key`` and the
+    class's number ``component`` (null for a text without words)."""
+    source = docs.select("doc_id", "text", _text_key())
     rows = stored(source.mapInArrow(lambda it: sketches(it, n),
                                     "doc_id long, text_key string, sketch binary, bands array<long>"), "sketches")
     texts = stored(rows.where("sketch IS NOT NULL").groupBy("text_key")
@@ -197,8 +206,8 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8,
                               (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "labelled")
     names = labelled.groupBy("component").agg(F.min("first_doc").alias("class_id"))
     return (rows.select("doc_id", "text_key", F.col("sketch").isNull().alias("blank"))
-            .join(labelled.join(names, "component").select("text_key", "class_id", "n_links"), "text_key", "left")
-            .select("doc_id", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+            .join(labelled.join(names, "component").select("text_key", "component", "class_id", "n_links"), "text_key", "left")
+            .select("doc_id", "text_key", "component", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.when(F.col("blank"), F.lit(0)).otherwise(F.col("n_links")).cast("long").alias("n_links")))
 
 
@@ -215,8 +224,17 @@ def near_duplicate_classes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the near duplicates: of each class, the row with the
-    smallest doc_id stays (of rows that repeat it, one). Null ids go only
-    where a class also has other ids."""
-    classes = near_duplicate_classes(docs, **options)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    smallest doc_id stays, null ids last. Texts without words are classes of
+    their own. Of rows with the same doc_id and text, one stays."""
+    rows = stored(_classified(docs, **options).groupBy("doc_id", "text_key")
+                  .agg(F.first("component").alias("component"), F.count(F.lit(1)).alias("n")), "members")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")
+    first = rows.where("component IS NOT NULL").groupBy("component").agg(F.min(place).alias("first")).select("first.*")
+    kept = stored(first.select("doc_id", "text_key", "n")
+                  .unionByName(rows.where("component IS NULL").select("doc_id", "text_key", "n")), "kept")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        chosen = chosen.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_doc")) & (_text_key() == F.col("_key")), "left_semi")
+
+    return rows_of(kept.where("n = 1")).unionByName(rows_of(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))

@@ -39,6 +39,7 @@ ESCAPED_RUNS = (re.compile(r"(?:%[0-9A-Fa-f]{2}|[!-$&-~])+"), re.compile(r"(?:\\
 ESCAPED_BYTE = (re.compile(r"%..|."), re.compile(r"\\x..|\\.|."))
 PLAIN = {"\\n": 10, "\\r": 13, "\\t": 9, "\\'": 39, '\\"': 34, "\\\\": 92}
 INFLATED = 1 << 20  # characters that a compressed layer is scanned in at a time
+FED = 1 << 10  # bytes given to the decompressor at a time; most data that only looks compressed ends here
 OVERLAP = 1 << 12
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -100,9 +101,6 @@ def _unpacked(parts: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> I
         yield head
         yield from parts
         return
-    digest = hashlib.blake2b(head, digest_size=16).digest()
-    if digest in seen:
-        return
 
     def inflated() -> Iterator[bytes]:
         unpacker = zlib.decompressobj(wbits=47)  # zlib or gzip
@@ -116,27 +114,39 @@ def _unpacked(parts: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> I
         except zlib.error:
             return
 
-    yield from _unpacked(inflated(), seen | {digest})
+    pieces = inflated()
+    if first := next(pieces, b""):
+        digest = hashlib.blake2b(head, digest_size=16).digest()
+        if digest not in seen:
+            yield from _unpacked(chain([first], pieces), seen | {digest})
+
+
+def _fed(data: bytes | memoryview) -> Iterator[bytes]:
+    return (bytes(data[at:at + FED]) for at in range(0, len(data), FED))
 
 
-def _inflated(data: bytes) -> Iterator[str]:
+def _inflated(data: bytes | memoryview) -> Iterator[str]:
     """Compressed text, in overlapping pieces of bounded size."""
     rest = b""
-    for piece in _unpacked(iter([data])):
+    for piece in _unpacked(_fed(data)):
         rest = rest[-OVERLAP:] + piece
         yield rest.decode("utf-8", "replace")
 
 
-def _packed_size(data: bytes) -> int:
+def _packed_size(data: bytes | memoryview) -> int:
     """How many bytes of ``data`` the compressed data at its start takes."""
-    unpacker, rest = zlib.decompressobj(wbits=47), data
+    unpacker, taken = zlib.decompressobj(wbits=47), 0
     try:
-        while rest and not unpacker.eof:
-            unpacker.decompress(rest, INFLATED)
-            rest = unpacker.unconsumed_tail
+        for rest in _fed(data):
+            taken += len(rest)
+            while rest and not unpacker.eof:
+                unpacker.decompress(rest, INFLATED)
+                rest = unpacker.unconsumed_tail
+            if unpacker.eof:
+                return taken - len(unpacker.unused_data)
     except zlib.error:
         pass
-    return len(data) - len(unpacker.unused_data)
+    return len(data)
 
 
 def _escaped_data(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -149,8 +159,9 @@ def _escaped_data(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
             data = bytes(PLAIN[u] if u in PLAIN else int(u[-2:], 16) if len(u) > 2 else ord(u[-1]) for u in units)
             edge = m.start() + np.concatenate([[0], np.cumsum([len(u) for u in units])])
             for at in PACKED.finditer(data):
-                stop = edge[at.start() + _packed_size(data[at.start():])]
-                for piece in _inflated(data[at.start():]):
+                packed, stop = memoryview(data)[at.start():], None
+                for piece in _inflated(packed):
+                    stop = stop or edge[at.start() + _packed_size(packed)]
                     yield piece, np.full(len(piece), edge[at.start()]), np.full(len(piece), stop)
 
 
@@ -180,10 +191,26 @@ def _decoded(body: str, place: np.ndarray, end: int) -> list[tuple[str, np.ndarr
     return [(plain, place[begin], place[np.minimum(stop, len(place)) - 1] + 1)]
 
 
-def _promising(body: str) -> bool:
-    """Whether the first bytes of a base64 run can begin a text or compressed data."""
-    data = _from_base64(body[:64]) or b"\0"
-    return bool(PACKED.match(data)) or min(data) >= 9 and "\ufffd" not in data[:-3].decode("utf-8", "replace").rstrip("\ufffd")
+def _behind_path(body: str) -> int | None:
+    """Where text or compressed data begins in a base64 run behind a path or a
+    name. A run decodes alike from every fourth character on, so it is decoded
+    four times at most, and each cut looks into the result."""
+    decoded: dict[int, tuple[bytes, int]] = {}
+    for cut in re.finditer("[/_-]", body):
+        at = cut.end()
+        if len(body) - at < 16:
+            break
+        if at % 4 not in decoded:
+            data = _from_base64(body[at % 4:]) or b""
+            text = re.split("[\0-\x08\udc80-\udcff]", data.decode("utf-8", "surrogateescape"))[-1]
+            decoded[at % 4] = data, len(data) - len(text.encode())
+        data, text_from = decoded[at % 4]
+        byte = at // 4 * 3
+        if text_from <= byte < len(data) and data[byte] & 0xC0 != 0x80:
+            return at
+        if PACKED.match(data, byte) and next(_inflated(memoryview(data)[byte:]), None):
+            return at
+    return None
 
 
 def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -204,14 +231,8 @@ def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=")
         found = _decoded(body, np.arange(m.start(), m.start() + len(body)), m.end())
-        if not found:  # a path or a name may stand before the run
-            for cut in re.finditer("[/_-]", body):
-                if len(body) - cut.end() < 16:
-                    break
-                if _promising(body[cut.end():cut.end() + 64]):
-                    found = _decoded(body[cut.end():], np.arange(m.start() + cut.end(), m.start() + len(body)), m.end())
-                    if found:
-                        break
+        if not found and (cut := _behind_path(body)):
+            found = _decoded(body[cut:], np.arange(m.start() + cut, m.start() + len(body)), m.end())
         yield from found
 
 

@@ -226,7 +226,8 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the near duplicates: of each class, the row with the
     smallest doc_id stays, null ids last. Texts without words are classes of
     their own. Of rows with the same doc_id and text, one stays."""
-    rows = stored(_classified(docs, **options).groupBy("doc_id", "text_key")
+    # written first, as a join is not split for a frequent text while an aggregation uses its partitions
+    rows = stored(stored(_classified(docs, **options), "classified").groupBy("doc_id", "text_key")
                   .agg(F.first("component").alias("component"), F.count(F.lit(1)).alias("n")), "members")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")
     first = rows.where("component IS NOT NULL").groupBy("component").agg(F.min(place).alias("first")).select("first.*")

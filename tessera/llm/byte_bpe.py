@@ -66,10 +66,11 @@ def token_starts(ids: np.ndarray, tokenizer: str) -> np.ndarray:
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """``docs`` with ``ids`` and ``starts`` (see ``token_starts``) in place of ``text``.
+    """``docs`` with ``ids`` and ``starts`` (see ``token_starts``) in place of ``text``
+    and of columns that had these names.
     A null or empty text has no tokens. Strings that look like special tokens are ordinary text."""
     tokenizer = tokenizer_json(ranks, pattern)
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c.lower() not in ("text", "ids", "starts")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer, "kept")
@@ -88,7 +89,8 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
 
 def round_trip_report(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """Encodes and decodes every text: doc_id, n_tokens, and SHA-256 digests of
-    the ids (decimal, one space between) and of the decoded bytes."""
+    the ids (decimal, one space between) and of the decoded bytes. A null text
+    is empty; repeated rows are reported alike."""
     tokenizer = tokenizer_json(ranks, pattern)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

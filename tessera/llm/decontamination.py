@@ -304,7 +304,8 @@ def contaminated_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """``docs`` without the documents in which a benchmark item was found."""
+    """``docs`` without the documents in which a benchmark item was found. Null
+    and blank texts stay; repeated rows stay or go together."""
     options = {"cosine": 0.3, "copied": 0.7, "reworded": 0.5} | thresholds
     found = stored(_matches(docs, benchmark, **options).select(
         F.col("doc_id").alias("_doc"), F.col("_text_hash").alias("_hash")).distinct(), "contaminated")

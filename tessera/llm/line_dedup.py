@@ -173,7 +173,8 @@ def line_dedup_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_shared_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the dropped lines taken out of ``text``; other columns and texts stay as they are."""
+    """``docs`` with the dropped lines taken out of ``text``; other texts, and
+    columns of any name, stay as they are. A null text stays null, and repeated rows lose the same lines."""
     names = docs.columns
     at = names.index("text")
 
@@ -181,8 +182,10 @@ def without_shared_lines(docs: DataFrame, **options) -> DataFrame:
         for batch in batches:
             new = [text if keep is None else "\n".join(kept_lines(text, keep)[0])
                    for text, keep in zip(batch.column("text").to_pylist(), batch.column("_keep").to_pylist())]
-            columns = [batch.column(c) for c in names]
+            columns = batch.columns[:-1]
             columns[at] = pa.array(new, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return _with_bitmaps(docs, **options).mapInArrow(texts, docs.schema)
+    # numbered, as a column may have the name of one that is added meanwhile
+    numbered = docs.toDF(*(c if c in ("doc_id", "text") else f"column{i}" for i, c in enumerate(names)))
+    return _with_bitmaps(numbered, **options).mapInArrow(texts, docs.schema)

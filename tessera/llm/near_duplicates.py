@@ -236,6 +236,7 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         chosen = chosen.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-        return docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_doc")) & (_text_key() == F.col("_key")), "left_semi")
+        key = F.md5(F.coalesce(docs["text"], F.lit("")))
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_doc"]) & (key == chosen["_key"]), "left_semi")
 
     return rows_of(kept.where("n = 1")).unionByName(rows_of(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))

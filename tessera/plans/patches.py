@@ -32,8 +32,12 @@ def most_patched_servers(applied: DataFrame, servers: DataFrame, year: int = 202
 
 
 def applied_patches(patches: DataFrame) -> DataFrame:
-    """(patch_id, server_id, date) for every entry of the patches' lists of servers."""
-    return patches.select("patch_id", F.explode("applied").alias("at")).select("patch_id", "at.server_id", "at.date")
+    """(patch_id, server_id, date) for every entry of the patches' lists of servers.
+
+    The lists are far longer than the table's size tells Spark, so joins with them
+    are merge joins: no executor or driver holds all entries."""
+    return (patches.select("patch_id", F.explode("applied").alias("at")).select("patch_id", "at.server_id", "at.date")
+            .hint("merge"))
 
 
 def patch_anomaly_effect(patches: DataFrame, anomalies: DataFrame, days: int = 30, thr: float = 100.0) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import flights, reviews, robots, servers, stations, stocks
+from tessera.plans import flights, patches, reviews, robots, servers, stations, stocks
 
 JOBS = [stations.weekday_hour_criticality_job, stations.most_critical_slot_job,
         stations.criticality_report_job, stations.full_neighbourhood_readings_job,
@@ -36,6 +36,15 @@ def test_plan_shape(spark, sf_dir, job):
             assert "partial_" in below or "TakeOrdered" in below or "WindowGroupLimit" in below, line
 
 
+# jobs whose joined rows far outgrow the size of the files that they come from
+LARGE_JOINS = [patches.patch_anomaly_effect_job]
+
+
+@pytest.mark.parametrize("job", LARGE_JOINS, ids=[j.__name__ for j in LARGE_JOINS])
+def test_large_joins_send_no_table_to_the_driver(spark, sf_dir, job):
+    assert "BroadcastExchange" not in _plan(job(spark, sf_dir))
+
+
 def test_best_per_group_limits_before_shuffle(spark, sf_dir):
     plan = _plan(robots.latest_failure_per_robot_job(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan

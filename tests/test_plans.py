@@ -37,7 +37,7 @@ def test_plan_shape(spark, sf_dir, job):
 
 
 # jobs whose joined rows far outgrow the size of the files that they come from
-LARGE_JOINS = [patches.patch_anomaly_effect_job]
+LARGE_JOINS = [patches.patch_anomaly_effect_job, stations.nearest_free_station_job]
 
 
 @pytest.mark.parametrize("job", LARGE_JOINS, ids=[j.__name__ for j in LARGE_JOINS])

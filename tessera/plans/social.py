@@ -79,28 +79,30 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
 
     Links to oneself and from or to other vertices are ignored. A user who
     follows nobody shares the influence evenly among all. Rounds end when no
-    user's influence changes by more than ``tolerance`` of itself."""
+    user's influence changes by more than ``tolerance`` of itself. Users and
+    links meet in merge joins, so no round sends a table through the driver."""
     users = vertices.where(F.col("entity_type") == "user").select("id", "name")
-    ids = users.select("id").distinct()
+    ids = users.select("id").distinct().hint("merge")
     links = (edges.where((F.col("linktype") == "follow") & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
              .join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    links = stored(links, "links")
+    links = stored(links, "links").hint("merge")
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     n = ids.count()
     rank = stored(ids.join(degree.withColumnRenamed("src", "id"), "id", "left")
                   .select("id", "out", F.lit(1.0 / max(n, 1)).alias("influence")), "influence")
+    idle_influence = F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("influence"))), F.lit(0.0))
+    idle = rank.agg(idle_influence).first()[0]
     while n:
-        idle = rank.where("out IS NULL").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
         given = (links.join(rank.select(F.col("id").alias("src"), (F.col("influence") / F.col("out")).alias("part")), "src")
                  .select(F.col("dst").alias("id"), "part", F.lit(None).cast("long").alias("out"), F.lit(0.0).alias("old")))
         kept = rank.select("id", F.lit(0.0).alias("part"), "out", F.col("influence").alias("old"))
         rank = stored(given.unionByName(kept).groupBy("id").agg(
             F.max("out").alias("out"), ((1 - damping) / n + damping * (F.sum("part") + idle / n)).alias("influence"),
             F.sum("old").alias("old")), "influence")
-        change = rank.agg(F.max(F.abs(F.col("influence") - F.col("old")) / F.col("influence"))).first()[0]
+        change, idle = rank.agg(F.max(F.abs(F.col("influence") - F.col("old")) / F.col("influence")), idle_influence).first()
         if change <= tolerance:
             break
-    return users.join(rank.select("id", "influence"), "id")
+    return users.join(rank.select("id", "influence").hint("merge"), "id")
 
 
 # ------------------------------------------------------------------ jobs

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import flights, patches, reviews, robots, servers, stations, stocks
+from tessera.plans import flights, patches, reviews, robots, servers, social, stations, stocks
 
 JOBS = [stations.weekday_hour_criticality_job, stations.most_critical_slot_job,
         stations.criticality_report_job, stations.full_neighbourhood_readings_job,
@@ -37,7 +37,7 @@ def test_plan_shape(spark, sf_dir, job):
 
 
 # jobs whose joined rows far outgrow the size of the files that they come from
-LARGE_JOINS = [patches.patch_anomaly_effect_job, stations.nearest_free_station_job]
+LARGE_JOINS = [patches.patch_anomaly_effect_job, stations.nearest_free_station_job, social.graph_influence_rank_job]
 
 
 @pytest.mark.parametrize("job", LARGE_JOINS, ids=[j.__name__ for j in LARGE_JOINS])

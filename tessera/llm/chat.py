@@ -49,23 +49,25 @@ def formatted_turns(conversations: DataFrame) -> DataFrame:
 def training_examples(turns: DataFrame) -> DataFrame:
     """One example for each assistant turn, from ``formatted_turns``.
 
-    The example's context is the first ``context_chars`` characters of the
-    formatted conversation, its target is ``reply``, and only the target
-    counts for the loss. Examples of a conversation share one copy of its
-    text, so a long conversation does not grow with the square of its turns.
+    Columns: conv_id, place (of the turn), text (all turns before it in the
+    template, then the reply), context_chars, reply. Only what follows the first
+    ``context_chars`` characters of the text, the reply, counts for the loss.
     """
-    return turns.where("role = 'assistant'").select("conv_id", "place", "context_chars", F.col("body").alias("reply"))
+    text = F.substr("formatted", F.lit(1), F.col("target.begin") + F.col("target.size"))
+    return (packed_examples(turns).select("conv_id", "formatted", F.explode("targets").alias("target"))
+            .select("conv_id", "target.place", text.alias("text"), F.col("target.begin").cast("long").alias("context_chars"))
+            .withColumn("reply", F.substr("text", (F.col("context_chars") + 1).cast("int"))))
 
 
 def packed_examples(turns: DataFrame) -> DataFrame:
     """All examples of a conversation in one row, from ``formatted_turns``.
 
     Columns: conv_id, formatted (the conversation), targets (begin and size in
-    characters, one for each assistant turn). An example's context is what lies
-    before its target, and the targets are the loss mask.
+    characters and the turn's place, one for each assistant turn). An example's
+    context is what lies before its target, and the targets are the loss mask.
     """
     target = F.when(F.col("role") == "assistant", F.struct(
-        F.col("context_chars").cast("int").alias("begin"), F.length("body").alias("size")))
+        F.col("context_chars").cast("int").alias("begin"), F.length("body").alias("size"), "place"))
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
         "place", F.concat("head", "body", F.lit(END)).alias("piece"), target.alias("target")))).alias("all"))
     return whole.select("conv_id", F.array_join(F.col("all.piece"), "").alias("formatted"),
@@ -88,8 +90,8 @@ def read_back(turns: DataFrame) -> DataFrame:
     """What the formatted conversations say, as a reader of the template finds it.
 
     Columns: conv_id, n_turns, turns_sha256 (of role, line feed, text, line
-    feed for each turn), loss_chars and loss_sha256 (of the replies of the
-    conversation's training examples), formatted_chars. A conversation is put together in one row.
+    feed for each turn), loss_chars and loss_sha256 (of what counts for the loss in
+    the conversation's training examples), formatted_chars. A conversation is put together in one row.
     """
     replies = (training_examples(turns).select(F.col("conv_id").alias("_conv"), "place", unescaped(F.col("reply")).alias("reply"))
                .groupBy("_conv").agg(F.sort_array(F.collect_list(F.struct("place", "reply"))).alias("all")))

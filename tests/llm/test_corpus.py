@@ -291,6 +291,8 @@ def test_chat_examples(spark):
     examples = chat.with_contexts(chat.training_examples(formatted), formatted).collect()
     assert sorted((str(r.conv_id), r.place) for r in examples) == [("1", 1), ("1", 3), ("None", 0)]
     assert all(len(r.context) == r.context_chars for r in examples)
+    texts = {(r.conv_id, r.place): r.text for r in chat.training_examples(formatted).collect()}
+    assert texts == {(r.conv_id, r.place): r.context + r.reply for r in examples}
 
 
 def test_packed_examples_hold_every_reply(spark):

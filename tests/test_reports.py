@@ -133,6 +133,12 @@ def test_failure_forecast(spark, sf_dir, odd_dir, which):
     assert_same_rows(got, want, digits=5)
 
 
+def test_film_scores_do_not_depend_on_blocks(spark, sf_dir, monkeypatch):
+    for name, size in (("SIMILAR_PER_BLOCK", 2000), ("VIEWINGS_PER_BLOCK", 3000), ("SCORES_AT_ONCE", 5000)):
+        monkeypatch.setattr(media, name, size)
+    assert assert_matches_sql(media.movie_recommendations_job(spark, sf_dir), sf_dir, media.MOVIE_RECOMMENDATIONS_SQL, digits=6) > 0
+
+
 def test_nearest_free_station_far_away(spark):
     """Made-up stations from 80 m to half the earth apart, also across the date line."""
     places = [(1, 0.0, 0.0), (2, 0.0007, 0.0), (3, 0.05, 0.0), (4, 3.0, 0.0), (5, 180.0, 0.0), (6, -179.99, 0.0), (7, 0.05, 0.0), (8, None, 0.0)]

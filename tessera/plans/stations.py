nearest_free_station: try each station's nearest neighbours before the search

Symptom: nearest_free_station spilled to disk and slowed down as networks grew denser, because every full reading was compared with all stations within a few kilometres.
Evidence: over 8.0 million readings of 3,000 stations, one join made 91 million pairs, which were sorted to find the nearest; that spilled 1230 MB, with up to 638 MB held in a task.
Fix: the 16 nearest neighbours of each station are worked out once from the station table, and full readings look those up first; only what they leave open goes on to the search by distance, which drops pairs out of reach before sorting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2091 -> 1451 s, shuffle 11.58 -> 7.70 GB, spill 3.11 -> 0.00 GB, read 2.25 -> 2.00 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1208 -> 671 MB; at 6 GB of input CPU 8567 -> 4890 s, shuffle 45.73 -> 32.26 GB, spill 74.84 -> 0.00 GB, read 11.18 -> 10.22 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 1342 -> 671 MB; with hot keys, at 1 GB of input CPU 1818 -> 1438 s, shuffle 9.68 -> 6.54 GB, spill 11.51 -> 0.00 GB, read 2.04 -> 1.83 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1174 -> 638 MB.

@@ -311,6 +311,7 @@ def station_full_episodes(register: DataFrame) -> DataFrame:
 
 EARTH_M = 6_371_000.0
 REACHES_M = [1_000.0 * 8 ** k for k in range(5)]  # cell sizes of the search, up to half the earth
+NEIGHBOURS = 16  # how many of the nearest stations are tried before that search
 
 
 def _distance_m(a: str, b: str) -> Column:
@@ -327,11 +328,36 @@ def _cell(side: str, reach: float, step: tuple[str, str, str] = ("0", "0", "0"))
     return [(F.floor(axis * EARTH_M / reach) + F.expr(s)).alias(name) for axis, s, name in zip(axes, step, "xyz")]
 
 
+def _cells_around(points: DataFrame, reach: float) -> DataFrame:
+    """Each point with the 27 cubes in which everything within ``reach`` of it lies."""
+    step = "explode(array(-1L, 0L, 1L))"
+    return (points.select("*", F.expr(step).alias("dx")).select("*", F.expr(step).alias("dy")).select("*", F.expr(step).alias("dz"))
+            .select(*points.columns, *_cell("a", reach, ("dx", "dy", "dz"))))
+
+
+def _neighbours(places: DataFrame, reach: float) -> DataFrame:
+    """The ``NEIGHBOURS`` stations nearest to each station, numbered by distance and then
+    id; none beyond ``reach``. A station listed at several places gets none."""
+    spots = places.distinct()
+    one_place = (spots.groupBy("station_id").agg(F.min("longitude").alias("a_lon"), F.min("latitude").alias("a_lat"), F.count(F.lit(1)).alias("spots"))
+                 .where("spots = 1").drop("spots"))
+    others = spots.select(F.col("station_id").alias("nearest_id"), F.col("longitude").alias("b_lon"), F.col("latitude").alias("b_lat"))
+    pairs = (_cells_around(one_place, reach).join(others.select("*", *_cell("b", reach)), ["x", "y", "z"]).where("station_id <> nearest_id")
+             .select("station_id", "nearest_id", _distance_m("a", "b").alias("distance_m")).where(F.col("distance_m") <= reach))
+    by_distance = Window.partitionBy("station_id").orderBy("distance_m", "nearest_id")
+    return pairs.withColumn("nth", F.row_number().over(by_distance)).where(F.col("nth") <= NEIGHBOURS)
+
+
 def nearest_free_station(register: DataFrame, stations: DataFrame) -> DataFrame:
     """For each station and instant at which it is full, the nearest station with
     a free slot at that instant, and its distance in metres; null if none has one.
 
-    The globe is cut into cubes. A full station looks into its own and the
+    Which stations are near one another is the same at every instant, so that is
+    found once, from the stations alone. A full station first tries its nearest
+    neighbours: the first that is free is the answer.
+
+    If none of them is, or few stations are free at all at that instant, a search
+    follows. The globe is cut into cubes. A full station looks into its own and the
     neighbouring cubes, where every station within an edge's length lies, so a
     find within that distance is the nearest. What finds none goes on with
     larger cubes, and the last step compares with all. So pairs of
@@ -346,24 +372,29 @@ def nearest_free_station(register: DataFrame, stations: DataFrame) -> DataFrame:
     full = status.where("full").select("station_id", "ts", F.col("longitude").alias("a_lon"), F.col("latitude").alias("a_lat"))
     chosen = F.min(F.struct(_distance_m("a", "b").alias("distance_m"), "nearest_id")).alias("best")
     keys = ["station_id", "ts", "a_lon", "a_lat"]
+    result = ["station_id", "ts", "best.nearest_id", "best.distance_m"]
+
+    free_at = free.groupBy("ts").agg(F.count(F.lit(1)).alias("free_stations"))
+    left = stored(full.join(free_at, "ts").select(*keys, "free_stations"), "searching")
+    neighbours = stored(_neighbours(places, REACHES_M[0]), "neighbours")
+    tries = left.where(F.col("free_stations") > NEIGHBOURS).select("station_id", "ts").join(neighbours, "station_id")
+    first = stored(tries.join(free.select("nearest_id", "ts"), ["nearest_id", "ts"]).groupBy("station_id", "ts").agg(F.min("nth").alias("nth")), "nearest")
+    found = [first.join(neighbours.hint("merge"), ["station_id", "nth"]).drop("nth")]
+    left = stored(left.join(first.hint("merge"), ["station_id", "ts"], "left_anti").select(*keys), "searching")
 
-    left = stored(full.join(free.select("ts").distinct(), "ts", "left_semi").select(*keys), "searching")
-    found = []
     spots = places.select(F.col("longitude").alias("a_lon"), F.col("latitude").alias("a_lat")).distinct()
-    around = "explode(array(-1L, 0L, 1L))"
     for reach in REACHES_M:
         if left.isEmpty():
             break
-        cubes = (spots.select("*", F.expr(around).alias("dx")).select("*", F.expr(around).alias("dy")).select("*", F.expr(around).alias("dz"))
-                 .select("a_lon", "a_lat", *_cell("a", reach, ("dx", "dy", "dz")))
-                 .join(spots.select(*_cell("a", reach)).distinct(), ["x", "y", "z"]))
+        cubes = _cells_around(spots, reach).join(spots.select(*_cell("a", reach)).distinct(), ["x", "y", "z"])
         probes = left.join(cubes, ["a_lon", "a_lat"])
-        near = stored(probes.join(free.select("*", *_cell("b", reach)), ["ts", "x", "y", "z"]).groupBy(*keys).agg(chosen)
-                      .where(F.col("best.distance_m") <= reach), "nearest")
+        near = stored(probes.join(free.select("*", *_cell("b", reach)), ["ts", "x", "y", "z"]).where(_distance_m("a", "b") <= reach)
+                      .groupBy(*keys).agg(chosen).select(*result), "nearest")
         found.append(near)
         left = stored(left.join(near.hint("merge"), ["station_id", "ts"], "left_anti").select(*keys), "searching")
-    found.append(left.join(free, "ts").groupBy(*keys).agg(chosen))
-    nearest = reduce(DataFrame.unionByName, found).select("station_id", "ts", "best.nearest_id", "best.distance_m")
+    else:
+        found.append(left.join(free, "ts").groupBy(*keys).agg(chosen).select(*result))
+    nearest = reduce(DataFrame.unionByName, found)
     return full.select("station_id", "ts").join(nearest, ["station_id", "ts"], "left")
 
 

@@ -45,6 +45,19 @@ def test_large_joins_send_no_table_to_the_driver(spark, sf_dir, job):
     assert "BroadcastExchange" not in _plan(job(spark, sf_dir))
 
 
+def test_nearest_stations_are_found_without_sorting_pairs(spark, sf_dir, monkeypatch):
+    plans = []
+
+    def noted(df, name, store=stations.stored):
+        plans.append((name, _plan(df)))
+        return store(df, name)
+
+    monkeypatch.setattr(stations, "stored", noted)
+    stations.nearest_free_station_job(spark, sf_dir)
+    first = next(plan for name, plan in plans if name == "nearest")
+    assert "HashAggregate" in first and "SortAggregate" not in first
+
+
 def test_best_per_group_limits_before_shuffle(spark, sf_dir):
     plan = _plan(robots.latest_failure_per_robot_job(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan

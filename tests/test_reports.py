@@ -153,3 +153,37 @@ def test_nearest_free_station_far_away(spark):
     got = stations.nearest_free_station(spark.createDataFrame(rows, SCHEMAS["register"]), station).orderBy("ts").collect()
     assert [r.nearest_id for r in got] == [2, 3, 4, 5, None, None, 6, 6]
     assert [round(r.distance_m or 0) for r in got] == [78, 5560, 333585, 20015087, 0, 0, 20013975, 1112]
+
+
+def test_nearest_free_station_among_many(spark):
+    """Made-up readings of a dense network: some places are shared, some rows come twice, and
+    at some instants hardly any station is free or reports at all."""
+    rng = random.Random(5)
+    places = {i: (4.8 + rng.random() / 50, 52.3 + rng.random() / 100) for i in range(60)}
+    places |= {i: places[i - 60] for i in range(60, 70)}
+    rows, want = [], []
+    for k, (reporting, full) in enumerate([(1, 0.2), (1, 0.6), (1, 0.9), (1, 0.99), (0.1, 0.5), (1, 1)] * 3):
+        t = dt.datetime(2015, 6, 1) + dt.timedelta(minutes=k)
+        free = {i: rng.random() >= full for i in places if rng.random() < reporting}
+        rows += [(i, t, 4, 3 if is_free else 0) for i, is_free in free.items() for _ in range(1 + i % 2)]
+        for i in (i for i, is_free in free.items() if not is_free):
+            lon, lat = np.radians(places[i])
+            there = [(np.radians(places[j]), j) for j, is_free in free.items() if is_free]
+            best = min(((2 * 6_371_000 * np.arcsin(np.sqrt(np.sin((y - lat) / 2) ** 2 + np.cos(lat) * np.cos(y) * np.sin((x - lon) / 2) ** 2)), j)
+                        for (x, y), j in there), default=(None, None))
+            want.append((i, t, best[1], best[0]))
+    listed = [(i, "x", lon, lat, None) for i, (lon, lat) in places.items()]
+    register = spark.createDataFrame(rows, SCHEMAS["register"])
+    assert_same_rows(stations.nearest_free_station(register, spark.createDataFrame(listed, SCHEMAS["stations"])), want, digits=6)
+    # a station listed twice at one place gives each of its rows twice
+    twice = stations.nearest_free_station(register, spark.createDataFrame([*listed, listed[7]], SCHEMAS["stations"]))
+    assert_same_rows(twice, [*want, *(row for row in want if row[0] == 7)], digits=6)
+
+
+def test_nearest_free_station_of_one_listed_at_two_places(spark):
+    """Made-up stations: what is found near one of the places counts, once for each listing."""
+    listed = [(1, "x", 4.8, 52.3, None), (1, "x", 7.0, 52.3, None), *[(i, "x", 4.8 + i / 10_000, 52.3, None) for i in range(2, 30)], (40, "x", 7.05, 52.3, None)]
+    t = dt.datetime(2015, 6, 1)
+    rows = [(1, t, 5, 0), *[(i, t, 1, 3) for i in (*range(2, 30), 40)]]
+    got = stations.nearest_free_station(spark.createDataFrame(rows, SCHEMAS["register"]), spark.createDataFrame(listed, SCHEMAS["stations"]))
+    assert [(r.station_id, r.nearest_id) for r in got.collect()] == [(1, 2), (1, 2)]

station_full_episodes: shuffle and sort the register once instead of twice

Symptom: station_full_episodes moved several times as much data between executors as it read from the register.
Evidence: over 8.0 million readings, nearly every row was shuffled twice (63 and 68 MB), first to put the readings of an instant together and then to order each station's day.
Fix: readings are dealt out by station and day only; sorted by time there, they become instants and then runs in the same pass, without aggregating in between.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 470 s, shuffle 1.67 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 2155 -> 1748 s, shuffle 8.61 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 581 -> 453 s, shuffle 1.43 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -287,14 +287,19 @@ def station_full_episodes(register: DataFrame) -> DataFrame:
 
     Instants are cut into runs of equal state day by day. Only each day's first
     and last run can go on in another day; they alone are joined up over a
-    station's whole time, so a busy station is not ordered in one task."""
-    instants = (register.where(is_valid_reading()).groupBy("station_id", "ts").agg(F.bool_and(is_full()).alias("full"))
-                .withColumn("day", F.to_date("ts")))
+    station's whole time, so a busy station is not ordered in one task. A day's
+    readings become instants and then runs in the order of their time, so the
+    register is dealt out and sorted once."""
     by_day = Window.partitionBy("station_id", "day")
-    turned = F.coalesce(F.lag("full").over(by_day.orderBy("ts")) != F.col("full"), F.lit(True)).cast("int")
-    runs = (instants.withColumn("turned", turned).withColumn("run", F.sum("turned").over(by_day.orderBy("ts")))
-            .groupBy("station_id", "day", "run").agg(F.min("ts").alias("start_ts"), F.first("full").alias("full"), F.count(F.lit(1)).alias("instants"))
-            .withColumn("end_ts", F.lead("start_ts").over(by_day.orderBy("run"))))
+    in_order = by_day.orderBy("ts")
+    of_instant = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    instants = (register.where(is_valid_reading()).select("station_id", "ts", F.to_date("ts").alias("day"), is_full().alias("full"))
+                .withColumns({"full": F.bool_and("full").over(of_instant), "row": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+                .where("row = rank").drop("row", "rank"))
+    turned = F.coalesce(F.lag("full").over(in_order) != F.col("full"), F.lit(True))
+    runs = (instants.withColumns({"turned": turned, "nth": F.row_number().over(in_order), "in_day": F.count(F.lit(1)).over(by_day)}).where("turned")
+            .select("station_id", "day", F.row_number().over(in_order).alias("run"), F.col("ts").alias("start_ts"), "full",
+                    (F.coalesce(F.lead("nth").over(in_order), F.col("in_day") + 1) - F.col("nth")).alias("instants"), F.lead("ts").over(in_order).alias("end_ts")))
     runs = stored(runs, "runs")
     inner = runs.where("full AND run > 1 AND end_ts IS NOT NULL").select("station_id", "start_ts", "end_ts", "instants")
 

@@ -45,7 +45,9 @@ def test_large_joins_send_no_table_to_the_driver(spark, sf_dir, job):
     assert "BroadcastExchange" not in _plan(job(spark, sf_dir))
 
 
-def test_nearest_stations_are_found_without_sorting_pairs(spark, sf_dir, monkeypatch):
+@pytest.fixture()
+def stored_plans(monkeypatch):
+    """Name and plan of every table that a station job stores on its way."""
     plans = []
 
     def noted(df, name, store=stations.stored):
@@ -53,11 +55,21 @@ def test_nearest_stations_are_found_without_sorting_pairs(spark, sf_dir, monkeyp
         return store(df, name)
 
     monkeypatch.setattr(stations, "stored", noted)
+    return plans
+
+
+def test_nearest_stations_are_found_without_sorting_pairs(spark, sf_dir, stored_plans):
     stations.nearest_free_station_job(spark, sf_dir)
-    first = next(plan for name, plan in plans if name == "nearest")
+    first = next(plan for name, plan in stored_plans if name == "nearest")
     assert "HashAggregate" in first and "SortAggregate" not in first
 
 
+def test_episodes_deal_the_register_out_once(spark, sf_dir, stored_plans):
+    stations.station_full_episodes_job(spark, sf_dir)
+    [(_, plan)] = stored_plans
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("- Sort [") == 1
+
+
 def test_best_per_group_limits_before_shuffle(spark, sf_dir):
     plan = _plan(robots.latest_failure_per_robot_job(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -77,6 +77,16 @@ def test_episodes_over_midnights(spark):
     assert_same_rows(got.select("station_id", "start_ts", "end_ts", "instants"), want)
 
 
+def test_episodes_with_several_readings_at_an_instant(spark):
+    """Made-up readings: an instant is full only if all its valid readings are; one without a time comes first."""
+    at = [dt.datetime(2015, 5, 4, 23, k) for k in range(6)]
+    rows = [(1, at[0], 5, 0), (1, at[0], 5, 0), (1, at[1], 5, 0), (1, at[1], 5, 1), (1, at[2], 5, 0), (1, at[2], None, 0), (1, at[2], 0, 0),
+            (1, at[3], 5, None), (1, at[3], 5, 0), (1, at[4], 5, 0), (1, at[5], 7, 0), (1, at[5], 7, 0),
+            (2, None, 5, 0), (2, None, 5, 0), (2, at[0], 5, 0), (2, at[1], 5, 2), (3, at[0], None, None)]
+    got = stations.station_full_episodes(spark.createDataFrame(rows, SCHEMAS["register"]))
+    assert_same_rows(got, [(1, at[0], at[1], 1), (1, at[2], at[3], 1), (1, at[4], None, 2), (2, at[0], at[1], 2)])
+
+
 def test_status_follows_readings_over_restarts(spark, sf_dir, scratch_dir):
     register = Tables(spark, sf_dir).register
     os.makedirs(f"{scratch_dir}/inbox")

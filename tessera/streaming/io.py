@@ -109,14 +109,15 @@ def input_version(spark: SparkSession, files: str, log: str, static: DataFrame |
 
 
 def stream_locations(spark: SparkSession, name: str, root: str, table: str,
-                     static: DataFrame | None = None) -> tuple[str, str]:
+                     static: DataFrame | None = None, state: str = "") -> tuple[str, str]:
     """(output folder, checkpoint folder) of stream ``name`` over ``table`` under ``root``.
 
     Progress lives in the shared checkpoint folder, keyed by input and output,
     so a different input or sink never resumes another's progress, and by the
-    input's version (see ``input_version``)."""
+    input's version (see ``input_version``). ``state`` names the form of a stream's
+    state: Spark cannot resume state of another form, so a new name begins anew."""
     output_root = output_dir(spark)
-    progress = f"{checkpoint_dir(spark)}/streams/{name}/{input_tag(f'{root}|{output_root}')}"
+    progress = f"{checkpoint_dir(spark)}/streams/{name}/{input_tag(f'{root}|{output_root}')}{state and f'-{state}'}"
     version = input_version(spark, _table_files(root, table), f"{progress}/inputs", static)
     return f"{output_root}/{name}/{input_tag(root)}/version={version}", f"{progress}/{version}"
 

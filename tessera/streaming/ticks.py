@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import ntz_literal
+from tessera.functions.calendar import ntz_literal, utc_event_time
 from tessera.plans.common import result_path, save_table
 from tessera.streaming.io import (
     EVENT_TIME, latest_versions, run_changelog, stream_locations, table_stream, window_bounds,
@@ -24,10 +24,16 @@ HISTORY_END = 2017
 
 def window_ranges(ticks: DataFrame, size: str, slide: str | None = None,
                   delay: str = LATENESS) -> DataFrame:
-    """Per event-time window and stock: lowest and highest non-null price."""
-    w = F.window(EVENT_TIME, size, slide) if slide else F.window(EVENT_TIME, size)
-    return (with_event_time(ticks, delay=delay).groupBy(w, "stock_id")
-            .agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+    """Per event-time window and stock: lowest and highest non-null price.
+
+    A window is grouped by its end alone: that is less to shuffle, and to keep as
+    state, than its start and end. The newest window ends up to ``size``
+    after the newest tick, so the watermark stays back by that much more."""
+    timed = ticks.select(utc_event_time("ts").alias("at"), "stock_id", "price")
+    ends = timed.select(F.window("at", size, slide)["end"].alias("window_end"), "stock_id", "price")
+    window = F.struct((F.col(EVENT_TIME) - F.expr(f"INTERVAL '{size}'")).alias("start"), F.col(EVENT_TIME).alias("end"))
+    return (with_event_time(ends, "window_end", f"{delay} {size}").groupBy(EVENT_TIME, "stock_id")
+            .agg(F.min("price").alias("lo"), F.max("price").alias("hi")).withColumn("window", window)
             .select(*window_bounds(), "stock_id", "lo", "hi"))
 
 
@@ -65,22 +71,23 @@ def breakouts(ranges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _windows_job(spark: SparkSession, name: str, root: str, df: DataFrame, static: DataFrame | None = None) -> DataFrame:
+def _windows_job(spark: SparkSession, name: str, root: str, df: DataFrame, static: DataFrame | None = None,
+                 state: str = "") -> DataFrame:
     """Qualifying windows as a changelog. Ranges only widen, so a window that
     qualifies once stays, and the others need not be written."""
-    path, ckpt = stream_locations(spark, name, root, "ticks", static)
+    path, ckpt = stream_locations(spark, name, root, "ticks", static, state)
     run_changelog(df, path, ckpt)
     return latest_versions(spark, path, ["window_start", "stock_id"], df.schema)
 
 
 def stream_price_variation_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = window_ranges(table_stream(spark, root, "ticks"), "30 seconds")
-    return _windows_job(spark, "stream_price_variation", root, price_variation(ranges))
+    return _windows_job(spark, "stream_price_variation", root, price_variation(ranges), state="by_end")
 
 
 def stream_price_variation_sliding_job(spark: SparkSession, root: str) -> DataFrame:
     ranges = window_ranges(table_stream(spark, root, "ticks"), "60 seconds", "30 seconds")
-    return _windows_job(spark, "stream_price_variation_sliding", root, price_variation(ranges))
+    return _windows_job(spark, "stream_price_variation_sliding", root, price_variation(ranges), state="by_end")
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import flights, patches, reviews, robots, servers, social, stations, stocks
+from tessera.sources.tables import Tables
+from tessera.streaming.ticks import window_ranges
 
 JOBS = [stations.weekday_hour_criticality_job, stations.most_critical_slot_job,
         stations.criticality_report_job, stations.full_neighbourhood_readings_job,
@@ -75,6 +77,12 @@ def test_best_per_group_limits_before_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_tick_windows_are_shuffled_by_their_end_alone(spark, sf_dir):
+    plan = _plan(window_ranges(Tables(spark, sf_dir).ticks, "60 seconds", "30 seconds"))
+    [exchange] = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "hashpartitioning(event_time#" in exchange
+
+
 def test_year_filters_reach_the_scan(spark, sf_dir):
     plan = _plan(stocks.volatile_day_counts_job(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan

@@ -120,6 +120,25 @@ def test_readings_exactly_three_hours_late_still_count(spark, scratch_dir):
     assert late - dt.timedelta(seconds=2) not in got
 
 
+@pytest.mark.parametrize("slide,first", [("30 seconds", {"B": (50, 0), "C": (50, 0)}), (None, {"C": (50, 30)})], ids=["sliding", "tumbling"])
+def test_ticks_count_until_their_window_is_ten_minutes_past(spark, scratch_dir, slide, first):
+    """Made-up ticks; when the last ones arrive, windows that ended by 11:50:45 are closed."""
+    def at(*time):
+        return dt.datetime(2017, 3, 1, *time)
+
+    batches = [[("A", at(12, 0, 10), 100.0)], [("A", at(12, 0, 45), 100.0), ("D", None, 7.0)],
+               [("B", at(11, 50, 5), 100.0), ("B", at(11, 50, 20), 102.0), ("C", at(11, 50, 35), 100.0), ("C", at(11, 50, 50), 102.0),
+                ("C", at(11, 50, 55), None), ("E", at(11, 49, 0), 100.0), ("E", at(11, 49, 5), 102.0)]]
+    os.makedirs(f"{scratch_dir}/inbox")
+    ranges = tk.window_ranges(file_stream(spark, f"{scratch_dir}/inbox/*", SCHEMAS["ticks"]), "60 seconds" if slide else "30 seconds", slide)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["ticks"]).coalesce(1).write.parquet(f"{scratch_dir}/inbox/{i}")
+        run_changelog(tk.price_variation(ranges), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    got = latest_versions(spark, f"{scratch_dir}/out", ["window_start", "stock_id"], tk.price_variation(ranges).schema).collect()
+    assert {stock: min(r.window_start for r in got if r.stock_id == stock) for stock in {r.stock_id for r in got}} == {k: at(11, *v) for k, v in first.items()}
+    assert {r.window_end - r.window_start for r in got} == {dt.timedelta(seconds=60 if slide else 30)}
+
+
 def _versions(scratch_dir, spark, name):
     """Output folders of a stream job, one for each version of its input."""
     folder = f"{output_dir(spark)}/{name}/{input_tag(scratch_dir)}"

nearest_free_station: spread the search for neighbours over all tasks

Symptom: in a dense network, the nearest neighbours of all stations were worked out in a single task.
Evidence: with 12,000 stations in one city, one task made and sorted 4.9 million pairs, holding 411 MB.
Fix: the stations are dealt out over all shuffle partitions before they are paired.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2091 -> 1451 s, shuffle 11.58 -> 7.70 GB, spill 3.11 -> 0.00 GB, read 2.25 -> 2.00 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1208 -> 671 MB; at 6 GB of input CPU 8567 -> 4890 s, shuffle 45.73 -> 32.26 GB, spill 74.84 -> 0.00 GB, read 11.18 -> 10.22 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 1342 -> 671 MB; with hot keys, at 1 GB of input CPU 1818 -> 1438 s, shuffle 9.68 -> 6.54 GB, spill 11.51 -> 0.00 GB, read 2.04 -> 1.83 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1174 -> 638 MB.

@@ -342,11 +342,15 @@ def _cells_around(points: DataFrame, reach: float) -> DataFrame:
 
 def _neighbours(places: DataFrame, reach: float) -> DataFrame:
     """The ``NEIGHBOURS`` stations nearest to each station, numbered by distance and then
-    id; none beyond ``reach``. A station listed at several places gets none."""
+    id; none beyond ``reach``. A station listed at several places gets none.
+
+    The stations are few but meet thousands of others each, so they stay spread
+    over all partitions instead of being put together into one task."""
+    parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spots = places.distinct()
     one_place = (spots.groupBy("station_id").agg(F.min("longitude").alias("a_lon"), F.min("latitude").alias("a_lat"), F.count(F.lit(1)).alias("spots"))
                  .where("spots = 1").drop("spots"))
-    others = spots.select(F.col("station_id").alias("nearest_id"), F.col("longitude").alias("b_lon"), F.col("latitude").alias("b_lat"))
+    others = spots.select(F.col("station_id").alias("nearest_id"), F.col("longitude").alias("b_lon"), F.col("latitude").alias("b_lat")).repartition(parts, "nearest_id")
     pairs = (_cells_around(one_place, reach).join(others.select("*", *_cell("b", reach)), ["x", "y", "z"]).where("station_id <> nearest_id")
              .select("station_id", "nearest_id", _distance_m("a", "b").alias("distance_m")).where(F.col("distance_m") <= reach))
     by_distance = Window.partitionBy("station_id").orderBy("distance_m", "nearest_id")

@@ -64,6 +64,8 @@ def test_nearest_stations_are_found_without_sorting_pairs(spark, sf_dir, stored_
     stations.nearest_free_station_job(spark, sf_dir)
     first = next(plan for name, plan in stored_plans if name == "nearest")
     assert "HashAggregate" in first and "SortAggregate" not in first
+    # few stations make many pairs, which must not all be made in one task
+    assert "REPARTITION_BY_NUM" in dict(stored_plans)["neighbours"]
 
 
 def test_episodes_deal_the_register_out_once(spark, sf_dir, stored_plans):
